@@ -274,3 +274,16 @@ def parse_arrow_batches(batches, html_col: str = "html", url_col: str = "url", k
             arrays.append(pa.array([p[name] if p is not None else None for p in parsed], type=arrow_type))
             names.append(name)
         yield pa.RecordBatch.from_arrays(arrays, names=names)
+
+
+# This module runs inside Python workers; ship it with each task by value so
+# executors need no installed copy of the package.
+def _ship_by_value() -> None:
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

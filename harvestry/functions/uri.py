@@ -107,3 +107,27 @@ def resolve(base: str | None, ref: str | None) -> str | None:
 def resolve_series(base: pd.Series, ref: pd.Series) -> pd.Series:
     """Vectorized entry point for a pandas UDF."""
     return pd.Series([resolve(b, r) for b, r in zip(base, ref)], dtype=object)
+
+
+def resolve_column(base, ref):
+    """Column of ``ref`` resolved against ``base``, evaluated in Arrow batches."""
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf("string")
+    def _resolve(b: pd.Series, r: pd.Series) -> pd.Series:
+        return resolve_series(b, r)
+
+    return _resolve(base, ref)
+
+
+# This module runs inside Python workers; ship it with each task by value so
+# executors need no installed copy of the package.
+def _ship_by_value() -> None:
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
