@@ -9,8 +9,6 @@ from __future__ import annotations
 
 import re
 
-import pandas as pd
-
 # RFC 3986, appendix B.
 _SPLIT = re.compile(r"^(?:([^:/?#]+):)?(?://([^/?#]*))?([^?#]*)(?:\?([^#]*))?(?:#(.*))?$", re.S)
 _SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.\-]*$")
@@ -104,20 +102,21 @@ def resolve(base: str | None, ref: str | None) -> str | None:
     return _join(b_scheme, t_auth, t_path, t_query, r_frag)
 
 
-def resolve_series(base: pd.Series, ref: pd.Series) -> pd.Series:
-    """Vectorized entry point for a pandas UDF."""
-    return pd.Series([resolve(b, r) for b, r in zip(base, ref)], dtype=object)
+def resolve_arrays(base, ref):
+    """Resolve two Arrow string arrays element by element."""
+    import pyarrow as pa
+
+    return pa.array([resolve(b, r) for b, r in zip(base.to_pylist(), ref.to_pylist())], type=pa.string())
 
 
 def resolve_column(base, ref):
     """Column of ``ref`` resolved against ``base``, evaluated in Arrow batches."""
-    from pyspark.sql.functions import pandas_udf
+    from pyspark.sql.functions import ArrowUDFType, arrow_udf
 
-    @pandas_udf("string")
-    def _resolve(b: pd.Series, r: pd.Series) -> pd.Series:
-        return resolve_series(b, r)
+    def _resolve(b, r):
+        return resolve_arrays(b, r)
 
-    return _resolve(base, ref)
+    return arrow_udf(_resolve, "string", ArrowUDFType.SCALAR)(base, ref)
 
 
 # This module runs inside Python workers; ship it with each task by value so
