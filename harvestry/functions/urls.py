@@ -94,7 +94,7 @@ def normalize(url: Column | str) -> Column:
     rest = F.regexp_extract(u, parts, 4)
     rebuilt = F.concat(F.lower(sch), F.lit("://"), user, F.lower(hst), rest)
     fixed_query = F.when(~rebuilt.contains("?"),
-                         F.regexp_replace(rebuilt, r"^([^&]*)&(?=[^&=]+=)", "$1?")
+                         F.regexp_replace(rebuilt, r"^(.*?)&(?=[^&=]+=)", "$1?")
                          ).otherwise(rebuilt)
     encoded = percent_encode_unsafe(fixed_query)
     valid = (sch != "") & (hst != "")

@@ -201,11 +201,22 @@ def merge_status(frontier: DataFrame, events: DataFrame, max_errors: int = 3, fe
         F.col("depth").cast("int").alias("depth"), F.col("error_count").cast("int").alias("error_count"),
         "updated_at", F.col("metadata").cast(meta_type).alias("metadata"),
         F.lit(None).cast("long").alias("seq"), F.lit(None).cast("timestamp").alias("event_time"))
-    e_rows = events.select(
+    # Only the earliest discovery of a URL can matter, so discoveries are
+    # reduced to one per URL with a map-side combine before any shuffle: a
+    # URL linked from millions of pages costs one row, not millions.
+    disc_order = F.struct("event_time", F.col("depth").isNull(), "depth", "seq")
+    firsts = (events.where(F.col("status") == DISCOVERED)
+              .groupBy("url")
+              .agg(F.min_by(F.struct("shop_id", "event_time", "depth", "seq",
+                                     F.col("metadata").cast(meta_type).alias("metadata")), disc_order).alias("d"))
+              .select("url", "d.*", F.lit(DISCOVERED).alias("status")))
+    fetch_events = events.where(F.col("status") != DISCOVERED).select(
+        "url", "shop_id", "event_time", "depth", "seq", F.col("metadata").cast(meta_type).alias("metadata"), "status")
+    e_rows = fetch_events.unionByName(firsts).select(
         "url", F.lit(False).alias("_is_f"), F.lit(None).cast("string").alias("host"), "shop_id", "status",
         F.lit(None).cast("timestamp").alias("next_fetch_at"), F.col("depth").cast("int").alias("depth"),
         F.lit(None).cast("int").alias("error_count"), F.lit(None).cast("timestamp").alias("updated_at"),
-        F.col("metadata").cast(meta_type).alias("metadata"), "seq", "event_time")
+        "metadata", "seq", "event_time")
     # One shuffle on url; every window and the aggregate below reuse it.
     rows = f_rows.unionByName(e_rows).repartition("url")
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from harvestry.functions import charset as CS
 from harvestry.functions.html import PARSED_FIELDS, parse_arrow_batches
-from harvestry.functions.urls import host as url_host
+from harvestry.functions.urls import host as url_host, strip_whitespace
 from harvestry.operators.common import current_captures, first_meta, latest_per_key
 from harvestry.operators.domains import host_domains, with_domain
 from harvestry.operators.messages import EXCHANGE, PAGES_ROUTING_KEY, to_messages
@@ -142,7 +142,7 @@ def resolve_canonical(parsed: DataFrame, suffixes: DataFrame) -> DataFrame:
 
 def shop_ids(frontier: DataFrame) -> DataFrame:
     """``(url, shop_id)`` from the first ``shopId`` metadata value, trimmed; NULL unless numeric."""
-    raw = F.trim(first_meta("metadata", "shopId"))
+    raw = strip_whitespace(first_meta("metadata", "shopId"))
     return frontier.select("url", F.when(raw.rlike(r"^[+-]?[0-9]+$"), raw.try_cast("long")).alias("shop_id"))
 
 
@@ -150,10 +150,12 @@ DOCUMENT_MAPPING = {"text": "content", "title": "title", "keywords": "keywords",
 
 
 def build_documents(parsed: DataFrame, frontier: DataFrame, suffixes: DataFrame, where: tuple[str, str] | None = None,
-                    max_text: int = -1) -> DataFrame:
+                    max_text: int = -1, mapping: dict[str, str] | None = None) -> DataFrame:
     """Searchable documents, one per output URL; the newest fetch wins.
 
     ``parsed`` must carry ``output_url`` (see :func:`resolve_canonical`).
+    ``mapping`` renames parsed page fields to document fields (default
+    :data:`DOCUMENT_MAPPING`; the text becomes ``content``).
     ``where`` keeps only pages whose frontier metadata has ``key=value``;
     ``max_text >= 0`` caps the content.  Among pages with one output URL the
     latest ``fetched_at`` wins, then the lowest fetched URL, then the highest
@@ -165,14 +167,19 @@ def build_documents(parsed: DataFrame, frontier: DataFrame, suffixes: DataFrame,
         key, value = where
         wanted = frontier.select("url").where(first_meta(frontier["metadata"], key) == value)
         pages = pages.join(wanted, "url", "left_semi")
-    content = F.col("text") if max_text < 0 else F.substring(F.col("text"), 1, max_text)
+    mapping = mapping or DOCUMENT_MAPPING
+    fields = []
+    for source, target in mapping.items():
+        value = F.col(source)
+        if target == "content" and max_text >= 0:
+            value = F.substring(value, 1, max_text)
+        fields.append(value.alias(target))
     docs = pages.select(F.col("output_url").alias("_doc_url"), F.col("url").alias("_fetched_url"), "capture_id",
-                        content.alias("content"), "title", "keywords", "description", "domain", "host",
-                        "shop_id", "fetched_at")
+                        *fields, "domain", "host", "shop_id", "fetched_at")
     newest = latest_per_key(docs, "_doc_url", [F.col("fetched_at").desc(), F.col("_fetched_url").asc(),
                                                F.col("capture_id").desc()])
-    return newest.select(F.col("_doc_url").alias("url"), "content", "title", "keywords", "description",
-                         "domain", "host", "shop_id", "fetched_at")
+    return newest.select(F.col("_doc_url").alias("url"), *mapping.values(), "domain", "host", "shop_id",
+                         "fetched_at")
 
 
 def build_page_records(pages: DataFrame, frontier: DataFrame) -> DataFrame:

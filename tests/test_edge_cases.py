@@ -44,6 +44,7 @@ def test_shape_filter(spark):
     ("  https://shop.example.com/a b  ", "https://shop.example.com/a%20b"),
     ("https://shop.example.com/%7Bx%7D{y}", "https://shop.example.com/%7Bx%7D%7By%7D"),
     ("https://shop.example.com/?a=1&b=2", "https://shop.example.com/?a=1&b=2"),
+    ("https://shop.example.com/p&x&b=2", "https://shop.example.com/p&x?b=2"),
     ("mailto:someone@example.com", None),
     ("https:///nohost", None),
     ("/relative/path", None),

@@ -7,6 +7,7 @@ import shutil
 
 import pyarrow.parquet as pq
 
+from harvestry.plans import dashboards
 from harvestry.plans import frontier as frontier_jobs
 from harvestry.streaming import frontier as sf
 from harvestry.streaming import metrics as sm
@@ -85,7 +86,7 @@ def test_pages_stream_restart_repeats_nothing(spark, sf001, tmp_path):
 def test_fetch_metrics_stream_counts_closed_windows(spark, sf001, tmp_path):
     windows = sm.stream_fetch_metrics(spark, sf001, root=str(tmp_path / "run")).collect()
     batch = {(r.task_id, r.bucket_start): (r.pages, r.bytes)
-             for r in __import__("harvestry.plans.dashboards", fromlist=["x"]).fetch_metrics(spark, sf001).collect()}
+             for r in dashboards.fetch_metrics(spark, sf001).collect()}
     assert windows
     for w in windows:
         # A window written by the stream holds every on-time row of that window.
