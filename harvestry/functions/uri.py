@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
+
 # RFC 3986, appendix B.
 _SPLIT = re.compile(r"^(?:([^:/?#]+):)?(?://([^/?#]*))?([^?#]*)(?:\?([^#]*))?(?:#(.*))?$", re.S)
 _SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.\-]*$")
@@ -102,21 +104,16 @@ def resolve(base: str | None, ref: str | None) -> str | None:
     return _join(b_scheme, t_auth, t_path, t_query, r_frag)
 
 
-def resolve_arrays(base, ref):
+def resolve_arrays(base: pa.Array, ref: pa.Array) -> pa.Array:
     """Resolve two Arrow string arrays element by element."""
-    import pyarrow as pa
-
     return pa.array([resolve(b, r) for b, r in zip(base.to_pylist(), ref.to_pylist())], type=pa.string())
 
 
 def resolve_column(base, ref):
     """Column of ``ref`` resolved against ``base``, evaluated in Arrow batches."""
-    from pyspark.sql.functions import ArrowUDFType, arrow_udf
-
-    def _resolve(b, r):
-        return resolve_arrays(b, r)
+    from pyspark.sql.functions import arrow_udf
 
-    return arrow_udf(_resolve, "string", ArrowUDFType.SCALAR)(base, ref)
+    return arrow_udf(resolve_arrays, "string")(base, ref)
 
 
 # This module runs inside Python workers; ship it with each task by value so
