@@ -23,7 +23,11 @@ _HIGH_BYTES = bytes(range(0x80, 0xA0))
 CP1252_HIGH = _HIGH_BYTES.decode("cp1252", errors="replace")
 LATIN1_HIGH = _HIGH_BYTES.decode("latin-1")
 
-WINDOWS_1252_ALIASES = ("iso-8859-1", "latin1", "iso8859-1", "latin-1", "l1", "cp1252")
+# Declared names read as windows-1252 (and reported as such), as browsers do.
+WINDOWS_1252_ALIASES = ("iso-8859-1", "latin1")
+# Other spellings of the two codecs, decoded accordingly but reported as declared.
+CP1252_NAMES = ("windows-1252", "cp1252", "x-cp1252")
+LATIN1_NAMES = ("latin-1", "iso8859-1", "iso_8859-1", "l1")
 
 
 def has_bom(body: Column) -> Column:
@@ -82,8 +86,11 @@ def decode_body(body: Column, charset: Column) -> Column:
     """Decode a body by charset, dropping a byte-order mark."""
     raw = strip_bom(body)
     as_utf8 = F.make_valid_utf8(raw.cast("string"))
-    as_1252 = F.translate(F.decode(raw, "ISO-8859-1"), LATIN1_HIGH, CP1252_HIGH)
-    return F.when(charset == "windows-1252", as_1252).otherwise(as_utf8)
+    as_latin1 = F.decode(raw, "ISO-8859-1")
+    as_1252 = F.translate(as_latin1, LATIN1_HIGH, CP1252_HIGH)
+    return (F.when(charset.isin(*CP1252_NAMES), as_1252)
+            .when(charset.isin(*LATIN1_NAMES), as_latin1)
+            .otherwise(as_utf8))
 
 
 def decode_utf8(body: Column) -> Column:

@@ -42,7 +42,7 @@ def py_charset(body, ctype):
         else:
             m = re.search(r"<meta[^>]*?charset\s*=\s*[\"']?\s*([a-z0-9_:.\-]+)", body[:10000].decode("latin-1").lower())
             cs = m.group(1) if m else "utf-8"
-    return "windows-1252" if cs in ("iso-8859-1", "latin1", "iso8859-1", "latin-1", "l1", "cp1252") else cs
+    return "windows-1252" if cs in ("iso-8859-1", "latin1") else cs
 
 
 def py_mime(body, ctype):
@@ -65,7 +65,9 @@ def py_mime(body, ctype):
 
 def py_decode(body, charset):
     raw = strip_bom(body)
-    return raw.decode("cp1252" if charset == "windows-1252" else "utf-8", errors="replace")
+    codec = ("cp1252" if charset in ("windows-1252", "cp1252", "x-cp1252")
+             else "latin-1" if charset in ("latin-1", "iso8859-1", "iso_8859-1", "l1") else "utf-8")
+    return raw.decode(codec, errors="replace")
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
