@@ -30,7 +30,7 @@ def fetch_metrics(spark: SparkSession, tables_dir: str, bucket: str = "10 second
     stored = spark.read.parquet(f"{root}/fetch_metrics")
     points = A.wide_to_datapoints(stored, "bucket_start", "fetch", "task_id",
                                   ["pages", "bytes", "pages_per_s", "bytes_per_s"], "fetch_log")
-    write_metrics(points, f"{root}/metrics", batch_id=_batch_id(table_path(tables_dir, "fetch_log")))
+    write_metrics(points, f"{root}/metrics", batch_id=batch_id_for(table_path(tables_dir, "fetch_log")))
     return stored
 
 
@@ -74,7 +74,8 @@ def receive_queues(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.receive_queues(_metrics(spark, tables_dir))
 
 
-def _batch_id(source: str) -> str:
+def batch_id_for(source: str) -> str:
+    """A stable delivery-batch id for one input, so reruns overwrite instead of appending."""
     return f"{zlib.crc32(source.encode('utf-8')):08x}"
 
 
@@ -87,7 +88,7 @@ def ingest_metrics(spark: SparkSession, tables_dir: str, allow=METRICS_ALLOW, de
     """
     root = store_root or run_dir(spark, "ingest_metrics")
     kept = A.select_metric_names(_metrics(spark, tables_dir), tuple(allow), tuple(deny))
-    write_metrics(kept, f"{root}/metrics", batch_id or _batch_id(table_path(tables_dir, "metrics")))
+    write_metrics(kept, f"{root}/metrics", batch_id or batch_id_for(table_path(tables_dir, "metrics")))
     return read_metrics_store(spark, f"{root}/metrics").select(
         "name", "src_component_id", "src_task_id", "src_worker_host", "src_worker_port",
         "timestamp", "value", "day")

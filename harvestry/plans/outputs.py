@@ -11,9 +11,10 @@ from harvestry.operators.common import current_captures
 from harvestry.plans.frontier import fetch_batch
 from harvestry.plans.settings import RUN_TIME
 from harvestry.session import run_dir
-from harvestry.sources.sinks import archive_paths, upsert_documents, write_archive_files
+from harvestry.plans.dashboards import batch_id_for
+from harvestry.sources.sinks import archive_paths, upsert_documents, write_archive_files, write_messages
 from harvestry.sources.store import SnapshotStore
-from harvestry.sources.tables import read_table
+from harvestry.sources.tables import read_table, table_path
 
 RECORD_COLUMNS = ("capture_id", "shopId", "fetchedDate", "url", "content", "routing_key", "body")
 
@@ -49,15 +50,20 @@ def page_records(spark: SparkSession, tables_dir: str, work_dir: str) -> tuple[D
 
 
 def publish_page_records(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    """Page records as JSON messages in the outbox, with a count of pages left out for a missing shop id."""
+    """Page records as JSON messages in the outbox, with a count of pages left out for a missing shop id.
+
+    The outbox is partitioned by routing key and delivery batch (derived from
+    the source), so rerunning the job replaces its own messages instead of
+    adding them twice.
+    """
     root = store_root or run_dir(spark, "publish_page_records")
     records, pages = page_records(spark, tables_dir, f"{root}/work")
-    messages = P.page_messages(records)
+    batch = batch_id_for(table_path(tables_dir, "responses"))
+    write_messages(P.page_messages(records), f"{root}/outbox", batch)
     left_out = (pages.select("capture_id").join(records.select("capture_id"), "capture_id", "left_anti")
                 .agg(F.count(F.lit(1)).alias("pages_without_shop_id")))
-    store = SnapshotStore(spark, f"{root}/store")
-    store.commit(0, {"outbox": messages, "stats": left_out})
-    return store.read("outbox", 0).select(*RECORD_COLUMNS)
+    left_out.withColumn("batch_id", F.lit(batch)).write.mode("overwrite").parquet(f"{root}/stats/batch_id={batch}")
+    return spark.read.parquet(f"{root}/outbox").where(F.col("batch_id") == batch).select(*RECORD_COLUMNS)
 
 
 def archive_pages(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
