@@ -54,7 +54,6 @@ PARSED_FIELDS = (
                                   ("rel_nofollow", pa.bool_())])),
      "array<struct<url:string,anchors:array<string>,rel_nofollow:boolean>>"),
 )
-PARSED_DDL = ", ".join(f"{name} {ddl}" for name, _, ddl in PARSED_FIELDS)
 
 
 def collapse(text: str) -> str:

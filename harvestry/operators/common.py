@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-STATUSES = ("DISCOVERED", "FETCHED", "FETCH_ERROR", "REDIRECTION", "ERROR")
 
 
 def latest_per_key(df: DataFrame, key: str | list[str], order: list[Column]) -> DataFrame:
@@ -54,11 +53,6 @@ def first_meta(metadata: Column | str, key: str) -> Column:
     return F.try_element_at(F.try_element_at(m, F.lit(key)), F.lit(1))
 
 
-def dedupe_by_seq(events: DataFrame) -> DataFrame:
-    """Rows that share ``seq`` are copies of one event; keep one of each."""
-    return events.dropDuplicates(["seq"])
-
-
 def bucket_start(ts: Column | str, bucket: str) -> Column:
     """Start of the epoch-aligned (UTC) bucket holding ``ts``."""
     return F.window(ts, bucket).start

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestry.operators.common import as_timestamp
 from harvestry.operators.completion import (finished_shops as finished_shops_op, newly_finished_shops,
                                             notice_messages, shop_progress as shop_progress_op)
 from harvestry.plans.settings import RUN_TIME

@@ -12,9 +12,9 @@ import duckdb
 import numpy as np
 import pandas as pd
 
+from harvestry.sources.tables import CRAWL_TABLES as TABLES
+
 SQL_DIR = Path(__file__).resolve().parent.parent / "harvestry" / "plans"
-TABLES = ("frontier", "status_updates", "responses", "fetch_log", "metrics", "seed_lines", "leases",
-          "notified", "host_ips", "public_suffixes")
 
 
 def sql_for(name: str) -> str:

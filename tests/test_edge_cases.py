@@ -259,3 +259,13 @@ def test_archive_path(spark):
     assert got[1][0] == "crawledPages/shop_example_com/7-shop_example_com-5-2.html"
     alone = archive_paths(rec.where("capture_id = 1")).first()
     assert alone.path == "crawledPages/shop_example_com/7-shop_example_com-5.html"
+
+
+def test_rewrite_presets_are_opt_in(spark):
+    sid = "0123456789abcdef0123456789abcdef"
+    df = links_df(spark, [f"https://shop.example.com/p?sid={sid}&a=1", "https://shop.example.com/index.html"])
+    unchanged = {r.url for r in L.rewrite_urls(df).collect()}
+    assert unchanged == {f"https://shop.example.com/p?sid={sid}&a=1", "https://shop.example.com/index.html"}
+    rules = (L.REWRITE_PRESETS["session_ids"], L.REWRITE_PRESETS["default_pages"])
+    rewritten = {r.url for r in L.rewrite_urls(df, rules).collect()}
+    assert rewritten == {"https://shop.example.com/p&a=1", "https://shop.example.com/"}

@@ -317,3 +317,17 @@ def test_document_upsert_keeps_one_per_url(spark, sf001, tmp_path):
     docs = outputs.index_documents(spark, sf001, store_root=str(tmp_path)).collect()
     again = outputs.index_documents(spark, sf001, store_root=str(tmp_path)).collect()
     assert len(docs) == len({d.url for d in docs}) == len(again)
+
+
+def test_broken_sitemaps_get_an_error(spark, odd):
+    from harvestry.operators.sitemaps import broken_sitemaps
+
+    captures = pages.sitemap_captures(spark, odd)
+    broken = {r.url for r in broken_sitemaps(captures).collect()}
+    expected = set()
+    for r in captures.collect():
+        try:
+            ET.fromstring(py_decode(bytes(r.content), py_charset(bytes(r.content), r.content_type)))
+        except ET.ParseError:
+            expected.add(r.url)
+    assert broken == expected
