@@ -1,20 +1,20 @@
 """Turn arriving captures into page-record messages and status events.
 
-The current capture of a URL is judged among the captures seen so far: the
-store keeps the newest ``(fetched_at, capture_id)`` per URL, and a capture
-yields output when it is not older than that.  Within one micro-batch, of
+The current capture of a URL is judged among the captures seen so far: keyed
+streaming state holds the newest ``(fetched_at, capture_id)`` per URL, and a
+capture yields output when it is newer than that.  Within one micro-batch, of
 captures of one URL with equal ``fetched_at`` only the highest id counts.
 
-Per batch the job commits, in one version: the page-record messages, the
+Per batch the job commits, in one version: the page-record messages and the
 status events (the fetch outcome of each page and the cleaned outlinks it
-discovered) and the grown table of seen captures.  Events are partitioned by
+discovered).  Events are partitioned by
 page before writing, so all events of one page land in the same file and a
 reader never sees a page's outcome without its outlinks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestry.functions import charset as CS
@@ -25,23 +25,8 @@ from harvestry.plans.outputs import RECORD_COLUMNS
 from harvestry.session import run_dir
 from harvestry.sources.store import SnapshotStore
 from harvestry.sources.tables import read_stream_table, read_table
-from harvestry.streaming.common import previous, run_available, union_committed
-
-SEEN_SCHEMA = "url string, fetched_at timestamp, capture_id long"
-
-
-def newest_captures(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
-    """Captures of the batch that are the newest of their URL when they arrive."""
-    tie = Window.partitionBy("url", "fetched_at")
-    ranked = batch.withColumn("_top_id", F.max("capture_id").over(tie)).where(F.col("capture_id") == F.col("_top_id"))
-    if seen is None:
-        return ranked.drop("_top_id")
-    old = seen.select("url", F.col("fetched_at").alias("_seen_at"), F.col("capture_id").alias("_seen_id"))
-    joined = ranked.join(old, "url", "left")
-    newer = (F.col("_seen_at").isNull() | (F.col("fetched_at") > F.col("_seen_at"))
-             | ((F.col("fetched_at") == F.col("_seen_at")) & (F.col("capture_id") > F.col("_seen_id"))))
-    return joined.where(newer).drop("_top_id", "_seen_at", "_seen_id")
-
+from harvestry.streaming.common import run_available, union_committed
+from harvestry.streaming.newest import STATE_SCHEMA, keep_newest
 
 def page_output(spark: SparkSession, captures: DataFrame, frontier: DataFrame, suffixes: DataFrame,
                 work_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -69,31 +54,32 @@ def page_output(spark: SparkSession, captures: DataFrame, frontier: DataFrame, s
 
 def stream_pages(spark: SparkSession, tables_dir: str, root: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Page-record messages for arriving captures; returns all messages committed so far."""
+    """Page-record messages for arriving captures; returns all messages committed so far.
+
+    The newest-capture check keeps per-URL state in the streaming state
+    store (``applyInPandasWithState``), so each micro-batch reads and writes
+    only the state of the URLs it carries.
+    """
     root = root or run_dir(spark, "stream_pages")
     store = SnapshotStore(spark, f"{root}/state")
     frontier = read_table(spark, tables_dir, "frontier")
     suffixes = read_table(spark, tables_dir, "public_suffixes")
-    if store.latest() is None:
-        store.commit(0, {"seen": spark.createDataFrame([], SEEN_SCHEMA)})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         if store.is_committed(version):
             return
-        seen = previous(store, version, "seen")
         work = f"{root}/work/batch-{batch_id}"
-        batch.write.mode("overwrite").parquet(f"{work}/batch")
-        arrived = spark.read.parquet(f"{work}/batch")
-        fresh = newest_captures(arrived, seen)
+        batch.drop("_at").write.mode("overwrite").parquet(f"{work}/batch")
+        fresh = spark.read.parquet(f"{work}/batch")
         messages, events = page_output(spark, fresh, frontier, suffixes, work)
-        newest = (seen.unionByName(arrived.select("url", "fetched_at", "capture_id"))
-                  .groupBy("url").agg(F.max(F.struct("fetched_at", "capture_id")).alias("m"))
-                  .select("url", "m.fetched_at", "m.capture_id"))
-        store.commit(version, {"outbox": messages, "events": events, "seen": newest})
+        store.commit(version, {"outbox": messages, "events": events})
 
     stream = read_stream_table(spark, tables_dir, "responses", max_files_per_trigger)
-    run_available(stream, handle, f"{root}/checkpoint")
+    with_at = stream.withColumn("_at", F.unix_micros("fetched_at"))
+    newest = with_at.groupBy("url").applyInPandasWithState(
+        keep_newest, with_at.schema, STATE_SCHEMA, "append", "NoTimeout")
+    run_available(newest, handle, f"{root}/checkpoint")
     out = union_committed(spark, store, "outbox")
     if out is None:
         return spark.createDataFrame([], "capture_id long, shopId long, fetchedDate timestamp, url string, "
