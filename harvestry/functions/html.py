@@ -71,6 +71,9 @@ class PageParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.stack: list[str] = []
+        self.open_count: dict[str, int] = {}   # open elements per tag name
+        self.hidden_open = 0   # open script/style/template elements
+        self.head_open = 0     # open head elements
         self.in_head = False
         self.text: list[str] = []
         self.captures: dict[int, list[str]] = {}   # selector -> text, while open
@@ -91,7 +94,15 @@ class PageParser(HTMLParser):
 
     # -- helpers -------------------------------------------------------
     def _hidden(self) -> bool:
-        return any(tag in HIDDEN for tag in self.stack)
+        return self.hidden_open > 0
+
+    def _push(self, tag: str) -> None:
+        self.stack.append(tag)
+        self.open_count[tag] = self.open_count.get(tag, 0) + 1
+        if tag in HIDDEN:
+            self.hidden_open += 1
+        elif tag == "head":
+            self.head_open += 1
 
     def _emit(self, data: str) -> None:
         self.text.append(data)
@@ -106,6 +117,11 @@ class PageParser(HTMLParser):
     def _pop_to(self, tag: str) -> None:
         while self.stack:
             top = self.stack.pop()
+            self.open_count[top] -= 1
+            if top in HIDDEN:
+                self.hidden_open -= 1
+            elif top == "head":
+                self.head_open -= 1
             depth = len(self.stack)
             for key in [k for k, d in self.active.items() if d == depth]:
                 self.finished[key] = self.captures.pop(key)
@@ -142,7 +158,7 @@ class PageParser(HTMLParser):
             if attr is None or a.get(attr) == value:
                 self.active[key] = len(self.stack)
                 self.captures[key] = []
-        self.stack.append(tag)
+        self._push(tag)
         if tag in BLOCK:
             self._emit("\n")
 
@@ -190,7 +206,7 @@ class PageParser(HTMLParser):
         if tag == "title" and self.in_title:
             self.in_title = False
             self.title_done = True
-        if tag in self.stack:
+        if self.open_count.get(tag, 0) > 0:
             self._pop_to(tag)
         if tag in BLOCK:
             self._emit("\n")
@@ -202,7 +218,7 @@ class PageParser(HTMLParser):
             self.title.append(data)
         if self.anchor is not None:
             self.anchor["text"].append(data)
-        if self.in_head or "head" in self.stack:
+        if self.in_head or self.head_open:
             return
         self._emit(data)
 
