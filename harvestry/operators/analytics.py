@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harvestry.operators.common import bucket_start, global_top_n, top_n
+from harvestry.operators.common import as_timestamp, bucket_start, first_meta, global_top_n, top_n
 
 DASHBOARD_BUCKET = "1 hour"
 QUEUED_URLS = "in_queues"
@@ -186,3 +186,33 @@ def wide_to_datapoints(wide: DataFrame, ts_col: str, component: str, task_col: s
         F.lit(worker_port).cast("long").alias("src_worker_port"),
         F.col(ts_col).alias("timestamp"),
         F.col("value").cast("double").alias("value"))
+
+
+# -- crawl health ----------------------------------------------------------------
+
+def error_causes(frontier: DataFrame) -> DataFrame:
+    """URLs in ``FETCH_ERROR`` or ``ERROR`` by status and stored cause, with the hosts affected.
+
+    The cause is the first ``error.cause`` metadata value (``unknown`` when
+    missing).  Largest groups first.
+    """
+    failed = frontier.where(F.col("status").isin("FETCH_ERROR", "ERROR"))
+    cause = F.coalesce(first_meta("metadata", "error.cause"), F.lit("unknown"))
+    grouped = failed.groupBy("status", cause.alias("cause")).agg(
+        F.count(F.lit(1)).alias("urls"), F.count_distinct("host").alias("hosts"))
+    return grouped.orderBy(F.col("urls").desc(), "status", "cause")
+
+
+def due_backlog(frontier: DataFrame, now) -> DataFrame:
+    """Per host: URLs due at ``now``, the oldest due time and how long it has waited.
+
+    Rows come sorted by the oldest due time, then host, which is the order in
+    which the fetch plan serves them; the sort is a distributed range sort,
+    so no single task holds every host.
+    """
+    at = as_timestamp(now)
+    due = frontier.where(F.col("next_fetch_at") <= at)
+    per_host = due.groupBy("host").agg(F.count(F.lit(1)).alias("due_urls"),
+                                       F.min("next_fetch_at").alias("oldest_due_at"))
+    waited = (F.unix_micros(at) - F.unix_micros("oldest_due_at")) / F.lit(1_000_000.0)
+    return per_host.withColumn("waiting_s", waited).orderBy(F.col("oldest_due_at").asc(), F.col("host").asc())

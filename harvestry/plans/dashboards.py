@@ -7,7 +7,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 
 from harvestry.operators import analytics as A
-from harvestry.plans.settings import METRICS_ALLOW, METRICS_DENY
+from harvestry.plans.settings import METRICS_ALLOW, METRICS_DENY, RUN_TIME
 from harvestry.session import run_dir
 from harvestry.sources.sinks import read_metrics_store, write_metrics
 from harvestry.sources.tables import read_table, table_path
@@ -74,6 +74,16 @@ def receive_queues(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.receive_queues(_metrics(spark, tables_dir))
 
 
+def error_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed URLs by status and stored cause."""
+    return A.error_causes(read_table(spark, tables_dir, "frontier"))
+
+
+def due_backlog(spark: SparkSession, tables_dir: str, now=RUN_TIME) -> DataFrame:
+    """Per host, the URLs due at the run time and how long the oldest has waited."""
+    return A.due_backlog(read_table(spark, tables_dir, "frontier"), now)
+
+
 def batch_id_for(source: str) -> str:
     """A stable delivery-batch id for one input, so reruns overwrite instead of appending."""
     return f"{zlib.crc32(source.encode('utf-8')):08x}"

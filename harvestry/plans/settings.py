@@ -1,7 +1,7 @@
 """Default parameters of the batch jobs.
 
 ``RUN_TIME`` is the logical time of a job run: the instant against which due
-dates, leases and notices are judged.  Jobs take it as ``now=`` so reruns are
+dates, leases and notices are measured.  Jobs take it as ``now=`` so reruns are
 reproducible; the default is the snapshot time of the captured crawl.
 """
 

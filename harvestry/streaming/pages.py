@@ -1,6 +1,6 @@
 """Turn arriving captures into page-record messages and status events.
 
-The current capture of a URL is judged among the captures seen so far: keyed
+The current capture of a URL is decided among the captures seen so far: keyed
 streaming state holds the newest ``(fetched_at, capture_id)`` per URL, and a
 capture yields output when it is newer than that.  Within one micro-batch, of
 captures of one URL with equal ``fetched_at`` only the highest id counts.
