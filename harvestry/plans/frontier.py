@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestry.operators import frontier as FR
-from harvestry.operators.schedule import fixed_slots, select_batch
+from harvestry.operators.schedule import fixed_slots, select_batch as select_batch_op
 from harvestry.plans.settings import REVISIT_OVERRIDES, RUN_TIME
 from harvestry.session import run_dir
 from harvestry.sources.seeds import read_seeds
@@ -32,6 +32,11 @@ def inject_seeds(spark: SparkSession, tables_dir: str, now=RUN_TIME, store_root:
     return publish_frontier(spark, store, grown).select(*OUTPUT_COLUMNS)
 
 
+def read_seeds_job(spark: SparkSession, tables_dir: str, now=RUN_TIME) -> DataFrame:
+    """Seed lines as DISCOVERED status events: url, shop id, metadata, seq = line id."""
+    return read_seeds(read_table(spark, tables_dir, "seed_lines"), now)
+
+
 def merge_status(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Fold the whole status change log into the frontier, as a new snapshot."""
     merged = FR.merge_status(read_table(spark, tables_dir, "frontier"),
@@ -53,17 +58,17 @@ def next_fetch_time(spark: SparkSession, tables_dir: str, overrides=REVISIT_OVER
     return FR.next_fetch_time(read_table(spark, tables_dir, "status_updates"), overrides=overrides)
 
 
-def fetch_batch(spark: SparkSession, tables_dir: str, now=RUN_TIME, max_hosts: int | None = 250,
-                per_host: int | None = 4) -> DataFrame:
-    """Due URLs not in flight, capped to the longest-waiting hosts and their earliest URLs."""
+def select_batch(spark: SparkSession, tables_dir: str, now=RUN_TIME, max_hosts: int | None = 250,
+                 per_host: int | None = 4) -> DataFrame:
+    """Due URLs not in flight, capped to the longest-waiting hosts and their earliest URLs, ranked per host."""
     due = FR.scan_frontier(read_table(spark, tables_dir, "frontier"), now)
     free = FR.exclude_in_flight(due, read_table(spark, tables_dir, "leases"), now)
-    return select_batch(free, max_hosts, per_host)
+    return select_batch_op(free, max_hosts, per_host)
 
 
 def fetch_plan(spark: SparkSession, tables_dir: str, now=RUN_TIME) -> DataFrame:
     """The next fetches: 250 hosts, 4 URLs each, slots 10 seconds apart."""
-    batch = fetch_batch(spark, tables_dir, now)
+    batch = select_batch(spark, tables_dir, now)
     return fixed_slots(batch, now, 10.0).select("url", "host", "shop_id", "next_fetch_at", "rank", "slot_at")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from harvestry.functions import charset as CS
 from harvestry.operators import pages as P
 from harvestry.operators.common import current_captures
-from harvestry.plans.frontier import fetch_batch
+from harvestry.plans.frontier import select_batch
 from harvestry.plans.settings import RUN_TIME
 from harvestry.session import run_dir
 from harvestry.plans.dashboards import batch_id_for
@@ -111,7 +111,7 @@ def plan_fetch_slots(spark: SparkSession, tables_dir: str, now=RUN_TIME, delay_s
     from harvestry.operators.schedule import plan_fetch_slots as slots_op
     from harvestry.plans.pages import robots_rules
 
-    batch = fetch_batch(spark, tables_dir, now).drop("rank")
+    batch = select_batch(spark, tables_dir, now).drop("rank")
     delays = robots_rules(spark, tables_dir).select("origin", "delay_s")
     return slots_op(batch, now, delay_s, min_delay_s, lanes, delays).select("url", "host", "rank", "delay_s", "slot_at")
 
