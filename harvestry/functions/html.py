@@ -139,6 +139,9 @@ class PageParser(HTMLParser):
             self.in_head = True
         elif tag == "body":
             self.in_head = False
+            if self.in_title:  # an unclosed <title> ends where the body starts
+                self.in_title = False
+                self.title_done = True
         if tag == "title" and not self.title_done and self.title is None and not self._hidden():
             self.title = []
             self.in_title = True

@@ -269,3 +269,19 @@ def test_rewrite_presets_are_opt_in(spark):
     rules = (L.REWRITE_PRESETS["session_ids"], L.REWRITE_PRESETS["default_pages"])
     rewritten = {r.url for r in L.rewrite_urls(df, rules).collect()}
     assert rewritten == {"https://shop.example.com/p&a=1", "https://shop.example.com/"}
+
+
+def test_unclosed_title_ends_at_body():
+    page = parse_page("<html><head><title>Shop  Name<body><p>text</p></body></html>", "https://s.test/")
+    assert page["title"] == "Shop Name"
+    assert page["text"] == "text"
+
+
+def test_archive_write_errors_raise(spark, tmp_path):
+    from harvestry.sources.sinks import write_archive_files
+
+    blocker = tmp_path / "files"
+    blocker.write_text("a file where the archive folder should be")
+    manifest = spark.createDataFrame([("crawledPages/a_test/1-a_test-0.html", "x\n")], "path string, file_text string")
+    with pytest.raises(Exception):
+        write_archive_files(manifest, str(blocker))
