@@ -142,6 +142,8 @@ class PageParser(HTMLParser):
             if self.in_title:  # an unclosed <title> ends where the body starts
                 self.in_title = False
                 self.title_done = True
+            if self.open_count.get("head", 0) > 0:  # so does an unclosed <head>
+                self._pop_to("head")
         if tag == "title" and not self.title_done and self.title is None and not self._hidden():
             self.title = []
             self.in_title = True
