@@ -76,11 +76,19 @@ def percent_encode_unsafe(c: Column) -> Column:
     return F.when(c.rlike(_ENCODE_CLASS), encoded).otherwise(c)
 
 
+def lower_keeping_escapes(text: Column) -> Column:
+    """Lower-case ``text`` but leave ``%XX`` escapes exactly as written."""
+    tokens = F.regexp_extract_all(text, F.lit(r"%[0-9A-Fa-f]{2}|[^%]+|%"), 0)
+    kept = F.array_join(F.transform(tokens, lambda t: F.when(t.rlike(r"^%[0-9A-Fa-f]{2}$"), t)
+                                    .otherwise(F.lower(t))), "")
+    return F.when(text.contains("%"), kept).otherwise(F.lower(text))
+
+
 def normalize(url: Column | str) -> Column:
     """Normalize a URL; NULL when the result is not a valid absolute URL.
 
     Steps, in order: trim white space; cut from the first ``#``; lower-case
-    scheme and host; when there is no ``?``, turn the first ``&`` that is
+    scheme and host (existing ``%XX`` escapes stay as written); when there is no ``?``, turn the first ``&`` that is
     followed by ``key=`` into ``?``; percent-encode unsafe characters.  The
     result must have ``scheme://`` and a non-empty host.  Applying it twice
     changes nothing.
@@ -92,7 +100,7 @@ def normalize(url: Column | str) -> Column:
     user = F.regexp_extract(u, parts, 2)
     hst = F.regexp_extract(u, parts, 3)
     rest = F.regexp_extract(u, parts, 4)
-    rebuilt = F.concat(F.lower(sch), F.lit("://"), user, F.lower(hst), rest)
+    rebuilt = F.concat(F.lower(sch), F.lit("://"), user, lower_keeping_escapes(hst), rest)
     fixed_query = F.when(~rebuilt.contains("?"),
                          F.regexp_replace(rebuilt, r"^(.*?)&(?=[^&=]+=)", "$1?")
                          ).otherwise(rebuilt)

@@ -7,7 +7,11 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from harvestry.functions.urls import normalize
 from harvestry.plans import pages
 
 JAVA_SPACE = " \t\n\x0b\f\r"
@@ -33,7 +37,9 @@ def py_normalize(url):
     m = re.match(r"^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)(.*)$", u, re.S)
     if not m or not m.group(3):
         return None
-    u = m.group(1).lower() + "://" + (m.group(2) or "") + m.group(3).lower() + m.group(4)
+    host = re.sub(r"%[0-9A-Fa-f]{2}|[^%]+|%", lambda t: t.group(0) if re.fullmatch(r"%[0-9A-Fa-f]{2}", t.group(0))
+                  else t.group(0).lower(), m.group(3))
+    u = m.group(1).lower() + "://" + (m.group(2) or "") + host + m.group(4)
     if "?" not in u:
         u = re.sub(r"^(.*?)&(?=[^&=]+=)", r"\1?", u, count=1, flags=re.S)
     return "".join("".join(f"%{b:02X}" for b in ch.encode("utf-8")) if ord(ch) > 127 or ch in UNSAFE else ch
@@ -95,3 +101,22 @@ def test_normalize_urls_matches_python(spark, request, which):
     want = {(s, u): py_normalize(u) for s, u in raw}
     got = {(r.source_url, r.raw_url): r.url for r in out}
     assert got == {k: v for k, v in want.items() if v is not None}
+
+
+PIECES = st.text(alphabet=st.sampled_from(list("aZ09-._~%/?&=#:@ \"<>^`{|}\\äößé😀\t")), max_size=12)
+URLS = st.builds(lambda scheme, user, host, rest: f"{scheme}://{user}{host}{rest}",
+                 st.sampled_from(["http", "HTTPS", "Ftp", "h2+x"]),
+                 st.sampled_from(["", "u@", "a:b@"]),
+                 st.sampled_from(["Shop.Example.COM", "xn--bcher-kva.test", "[::1]", "a.test:8080", "", "bücher.test"]),
+                 PIECES)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(URLS, PIECES), min_size=1, max_size=60))
+def test_normalize_is_idempotent_and_matches_python(spark, urls):
+    df = spark.createDataFrame([(u,) for u in urls], "u string")
+    once = df.select("u", normalize(F.col("u")).alias("n"))
+    rows = once.select("u", "n", normalize(F.col("n")).alias("nn")).collect()
+    for r in rows:
+        assert r.n == py_normalize(r.u), r
+        assert r.n is None or r.nn == r.n, r
