@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from harvestry.functions import urls as U
@@ -285,3 +287,32 @@ def test_archive_write_errors_raise(spark, tmp_path):
     manifest = spark.createDataFrame([("crawledPages/a_test/1-a_test-0.html", "x\n")], "path string, file_text string")
     with pytest.raises(Exception):
         write_archive_files(manifest, str(blocker))
+
+
+def _py_allowed(path, rules):
+    import re as _re
+
+    best = None
+    for allow, pattern in rules:
+        anchored = pattern.endswith("$")
+        core = pattern[:-1] if anchored else pattern
+        rx = "^" + ".*".join(_re.escape(p) for p in core.split("*")) + ("$" if anchored else "")
+        if _re.search(rx, path, _re.S):
+            key = (len(pattern), allow)
+            best = key if best is None or key > best else best
+    return True if best is None else best[1]
+
+
+ROBOT_CHARS = list("/ab*$.?\\EQ()[]+^|{}")
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.text(alphabet=st.sampled_from(ROBOT_CHARS), max_size=6),
+                          st.lists(st.tuples(st.booleans(), st.text(alphabet=st.sampled_from(ROBOT_CHARS),
+                                                                    min_size=1, max_size=5)), max_size=4)),
+                min_size=1, max_size=40))
+def test_robots_matching_agrees_with_python(spark, cases):
+    rows = [("/" + path, [(a, p) for a, p in rules]) for path, rules in cases]
+    df = spark.createDataFrame(rows, "path string, rules array<struct<allow:boolean,pattern:string>>")
+    got = [r.ok for r in df.select(allowed(F.col("path"), F.col("rules")).alias("ok")).collect()]
+    assert got == [_py_allowed(path, rules) for path, rules in rows]
