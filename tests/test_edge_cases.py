@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -316,3 +317,84 @@ def test_robots_matching_agrees_with_python(spark, cases):
     df = spark.createDataFrame(rows, "path string, rules array<struct<allow:boolean,pattern:string>>")
     got = [r.ok for r in df.select(allowed(F.col("path"), F.col("rules")).alias("ok")).collect()]
     assert got == [_py_allowed(path, rules) for path, rules in rows]
+
+
+JAVA_SPACE = " \t\n\x0b\f\r"
+
+
+def _py_seed(value):
+    line = value.strip(JAVA_SPACE)
+    if not line or line.startswith("#"):
+        return None
+    fields = line.split("\t")
+    pairs = []
+    for field in fields[1:]:
+        if field.strip(JAVA_SPACE) and "=" in field:
+            key, val = field.split("=", 1)
+            pairs.append((key.strip(JAVA_SPACE), val.strip(JAVA_SPACE)))
+    meta = {}
+    for key, val in pairs:
+        meta.setdefault(key, []).append(val)
+    shop = meta.get("shopId", [None])[0]
+    shop_id = None
+    if shop is not None and re.fullmatch(r"[+-]?[0-9]+", shop):
+        number = int(shop)
+        shop_id = number if -2 ** 63 <= number < 2 ** 63 else None
+    return fields[0], shop_id, meta
+
+
+SEED_PIECES = st.text(alphabet=st.sampled_from(list("ab=# \t1-+shopIdäX")), max_size=14)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(SEED_PIECES, st.builds(lambda u, s: f"{u}\tshopId={s}", SEED_PIECES, SEED_PIECES)),
+                min_size=1, max_size=40))
+def test_seed_parsing_agrees_with_python(spark, values):
+    lines = spark.createDataFrame(list(enumerate(values)), "line_id long, value string")
+    got = {r.line_id: (r.url, r.shop_id, r.metadata) for r in parse_seed_lines(lines).collect()}
+    want = {i: _py_seed(v) for i, v in enumerate(values) if _py_seed(v) is not None}
+    assert got == want
+
+
+def _py_lastmod(text):
+    if text is None:
+        return None
+    s = text.strip(JAVA_SPACE)
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})(?:T(\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?(Z|[+-]\d{2}:\d{2}))?", s)
+    if m is None:
+        m2 = re.fullmatch(r"(\d{4})(?:-(\d{2}))?", s)
+        if m2 is None:
+            return None
+        try:
+            return dt.datetime(int(m2.group(1)), int(m2.group(2) or 1), 1)
+        except ValueError:
+            return None
+    y, mo, d, h, mi, sec, frac, tz = m.groups()
+    if h is not None and tz is None:
+        return None
+    try:
+        t = dt.datetime(int(y), int(mo), int(d), int(h or 0), int(mi or 0), int(sec or 0),
+                        int((frac or "0").ljust(9, "0")[:6]), tzinfo=UTC)
+    except ValueError:
+        return None
+    if tz and tz != "Z":
+        sign = 1 if tz[0] == "+" else -1
+        t -= sign * dt.timedelta(hours=int(tz[1:3]), minutes=int(tz[4:6]))
+    return t.replace(tzinfo=None)
+
+
+DATES = st.builds(lambda y, mo, d, rest: f"{y:04d}-{mo:02d}-{d:02d}{rest}",
+                  st.integers(1990, 2030), st.integers(0, 13), st.integers(0, 32),
+                  st.sampled_from(["", "T08:30:00Z", "T08:30Z", "T23:59:59.5+01:00", "T08:30:00", "T25:00:00Z",
+                                   "T08:30:00.123456-05:30", " ", "x"]))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(DATES, st.sampled_from(["2026", "2026-03", "gestern", "", "2026-3-4"])), min_size=1,
+                max_size=40))
+def test_lastmod_parsing_agrees_with_python(spark, texts):
+    from harvestry.operators.sitemaps import w3c_datetime
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.ts for r in df.select(w3c_datetime(F.col("t")).alias("ts")).collect()]
+    assert got == [_py_lastmod(t) for t in texts]
