@@ -398,3 +398,22 @@ def test_lastmod_parsing_agrees_with_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.ts for r in df.select(w3c_datetime(F.col("t")).alias("ts")).collect()]
     assert got == [_py_lastmod(t) for t in texts]
+
+
+TAGS = st.sampled_from(["<a href='x'>", "<a href=\"/y#f\" rel=nofollow>", "</a>", "<p>", "</p>", "<b>", "<div id=maincontent>",
+                        "</div>", "<script>", "</script>", "<style>", "</style>", "<!--", "-->", "<title>", "</title>",
+                        "<head>", "</head>", "<body>", "<base href='/d/'>", "<meta name=robots content=NOFOLLOW>",
+                        "<link rel=canonical href='c'>", "&amp;", "&#252;", "&bogus;", " ", "text", "ü", "<", ">"])
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(TAGS, max_size=40))
+def test_html_pass_never_fails_and_keeps_invariants(pieces):
+    page = parse_page("".join(pieces), "https://s.test/p/q")
+    urls = [link["url"] for link in page["links"]]
+    assert len(urls) == len(set(urls))
+    for link in page["links"]:
+        assert all(a and a == " ".join(a.split()) for a in link["anchors"])
+        assert len(link["anchors"]) == len(set(link["anchors"]))
+    assert page["main_content"] is not None and page["text"] is not None
+    assert all(line == " ".join(line.split()) and line for line in page["text"].split("\n") if page["text"])
