@@ -19,7 +19,13 @@ def run_available(stream: DataFrame, handle, checkpoint: str, query_name: str |
 
 
 def previous(store: SnapshotStore, version: int, table: str):
-    """``table`` as of the newest committed version before ``version``."""
+    """``table`` as of the newest committed version before ``version``.
+
+    Batch ids are consecutive, so the direct predecessor is checked first and
+    the (growing) list of versions is only read when it is missing.
+    """
+    if version > 0 and store.is_committed(version - 1):
+        return store.read(table, version - 1)
     earlier = [v for v in store.committed_versions() if v < version]
     return store.read(table, earlier[-1]) if earlier else None
 
