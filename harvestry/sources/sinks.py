@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestry.operators.common import utc_day
+from harvestry.session import local_path
 
 
 def write_messages(messages: DataFrame, path: str, batch_id: str = "0") -> None:
@@ -94,7 +95,7 @@ def write_archive_files(archive: DataFrame, root: str) -> None:
         if re.match(r"^[A-Za-z][A-Za-z0-9+.-]*://", root) and not root.startswith("file:"):
             filesystem, prefix = pafs.FileSystem.from_uri(root)
         else:
-            filesystem, prefix = pafs.LocalFileSystem(), os.path.abspath(root.replace("file://", "").replace("file:", ""))
+            filesystem, prefix = pafs.LocalFileSystem(), os.path.abspath(local_path(root))
         for row in rows:
             target = f"{prefix.rstrip('/')}/{row['path']}"
             filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
