@@ -89,13 +89,17 @@ def write_archive_files(archive: DataFrame, root: str) -> None:
     folder or an object-store URI.  Any write error fails the task (and, after
     Spark's retries, the job) instead of being skipped.
     """
+    # Resolved on the driver, so the task closure needs nothing but PyArrow.
+    remote = bool(re.match(r"^[A-Za-z][A-Za-z0-9+.-]*://", root)) and not root.startswith("file:")
+    local_root = None if remote else os.path.abspath(local_path(root))
+
     def write_partition(rows):
         from pyarrow import fs as pafs
 
-        if re.match(r"^[A-Za-z][A-Za-z0-9+.-]*://", root) and not root.startswith("file:"):
+        if remote:
             filesystem, prefix = pafs.FileSystem.from_uri(root)
         else:
-            filesystem, prefix = pafs.LocalFileSystem(), os.path.abspath(local_path(root))
+            filesystem, prefix = pafs.LocalFileSystem(), local_root
         for row in rows:
             target = f"{prefix.rstrip('/')}/{row['path']}"
             filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
