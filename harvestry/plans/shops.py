@@ -34,11 +34,14 @@ def announce(spark: SparkSession, frontier: DataFrame, store: SnapshotStore, ini
     """
     latest = store.latest()
     notified = store.read("notified", latest) if latest is not None else initial_notified
-    notices = newly_finished_shops(finished_shops_op(frontier), notified, now)
+    version = 0 if latest is None else latest + 1
+    # The frontier aggregate runs once: both tables of the version read the staged notices.
+    staged = f"{store.root}/work/notices-v{version}"
+    newly_finished_shops(finished_shops_op(frontier), notified, now).write.mode("overwrite").parquet(staged)
+    notices = spark.read.parquet(staged)
     messages = notice_messages(notices)
     grown = notified.select("shop_id", "notified_at").unionByName(
         notices.select("shop_id", F.col("finishedDate").alias("notified_at")))
-    version = 0 if latest is None else latest + 1
     store.commit(version, {"outbox": messages, "notified": grown})
     return store.read("outbox", version)
 

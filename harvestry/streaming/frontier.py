@@ -39,7 +39,9 @@ def frontier_updater(spark: SparkSession, store: SnapshotStore, announce: bool =
             staged = f"{store.root}/work/batch-{batch_id}"
             merged.write.mode("overwrite").parquet(staged)
             merged = spark.read.parquet(staged)
-            notices = newly_finished_shops(finished_shops(merged), notified, clock())
+            newly_finished_shops(finished_shops(merged), notified, clock()).write.mode("overwrite").parquet(
+                f"{staged}-notices")
+            notices = spark.read.parquet(f"{staged}-notices")
             tables = {
                 "frontier": merged,
                 "notices": notice_messages(notices),
