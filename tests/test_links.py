@@ -120,3 +120,31 @@ def test_normalize_is_idempotent_and_matches_python(spark, urls):
     for r in rows:
         assert r.n == py_normalize(r.u), r
         assert r.n is None or r.nn == r.n, r
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_follow_redirects_matches_python(spark, request, which):
+    from harvestry.functions.uri import resolve
+
+    tables = request.getfixturevalue(which)
+    frontier = pq.read_table(os.path.join(tables, "frontier.parquet")).to_pylist()
+    flags = {f["url"]: dict(f["metadata"])["isSitemap"][0] for f in frontier
+             if f["metadata"] and dict(f["metadata"]).get("isSitemap")}
+    shops = {f["url"]: f["shop_id"] for f in frontier}
+    best = {}
+    for r in pq.read_table(os.path.join(tables, "responses.parquet"), columns=[
+            "capture_id", "url", "http_status", "location", "fetched_at"]).to_pylist():
+        key = (r["fetched_at"], r["capture_id"])
+        if r["url"] not in best or key > (best[r["url"]]["fetched_at"], best[r["url"]]["capture_id"]):
+            best[r["url"]] = r
+    want = {}
+    for url, r in best.items():
+        s, loc = r["http_status"], (r["location"] or "").strip(JAVA_SPACE)
+        if s is None or not 300 <= s <= 399 or s == 304 or not loc:
+            continue
+        target = resolve(url, loc)
+        cleaned, rejected = py_clean(url, target, flags)
+        want[url] = (target, rejected is None, cleaned if rejected is None else None, "DISCOVERED", shops.get(url))
+    got = {r.source_url: (r.redir_to, r.kept, r.url_out, r.status, r.shop_id)
+           for r in pages.follow_redirects(spark, tables).collect()}
+    assert got == want
