@@ -331,3 +331,42 @@ def test_broken_sitemaps_get_an_error(spark, odd):
         except ET.ParseError:
             expected.add(r.url)
     assert broken == expected
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_classify_responses(spark, request, which):
+    tables = request.getfixturevalue(which)
+    flags = {}
+    for f in rows(tables, "frontier"):
+        vals = (f["metadata"] and dict(f["metadata"]).get("isSitemap")) or None
+        if vals:
+            flags[f["url"]] = vals[0]
+    want = {}
+    for url, r in current(rows(tables, "responses")).items():
+        m = re.search(r"//[^/?#]*(/[^?#]*)", url)
+        if m and m.group(1) == "/robots.txt":
+            continue
+        s = r["http_status"]
+        has_location = bool((r["location"] or "").strip(" \t\n\x0b\f\r"))
+        if s is not None and (200 <= s <= 299 or s == 304):
+            status = "FETCHED"
+        elif s is not None and 300 <= s <= 399 and has_location:
+            status = "REDIRECTION"
+        else:
+            status = "FETCH_ERROR"
+        if s is not None and 200 <= s <= 299 and r["content"] is not None:
+            head = strip_bom(r["content"])[:10000]
+            flag = flags.get(url)
+            is_sitemap = flag == "true" or (flag is None and (b"<urlset" in head or b"<sitemapindex" in head))
+            if is_sitemap:
+                try:
+                    ET.fromstring(py_decode(r["content"], py_charset(r["content"], r["content_type"])))
+                except ET.ParseError:
+                    status = "ERROR"
+            elif py_mime(r["content"], r["content_type"]) not in ("text/html", "application/xhtml+xml"):
+                status = "ERROR"
+        want[url] = (r["capture_id"], status, r["fetched_at"].replace(tzinfo=None))
+    got = {r.url: (r.capture_id, r.status, r.event_time) for r in pages.classify_responses(spark, tables).collect()}
+    assert got == want
+    causes = {r.status: r.error_cause for r in pages.classify_responses(spark, tables).collect()}
+    assert all(causes.get(s) for s in ("FETCH_ERROR", "ERROR") if s in causes)
