@@ -370,3 +370,55 @@ def test_classify_responses(spark, request, which):
     assert got == want
     causes = {r.status: r.error_cause for r in pages.classify_responses(spark, tables).collect()}
     assert all(causes.get(s) for s in ("FETCH_ERROR", "ERROR") if s in causes)
+
+
+def py_domain(host, suffixes):
+    if re.match(r"^\d{1,3}(\.\d{1,3}){3}$", host) or host.startswith("["):
+        return host
+    labels = host.split(".")
+    for i in range(len(labels)):
+        if ".".join(labels[i:]) in suffixes:
+            return host if i == 0 else ".".join(labels[i - 1:])
+    return ".".join(labels[-2:]) if len(labels) >= 2 else host
+
+
+def py_host(url):
+    m = re.search(r"//([^/?#]*)", url or "")
+    return re.sub(r":[0-9]*$", "", re.sub(r"^.*@", "", m.group(1))).lower() if m else ""
+
+
+def test_build_documents(spark, sf001):
+    from harvestry.functions.html import parse_page
+
+    suffixes = {r["suffix"].lower() for r in rows(sf001, "public_suffixes")}
+    shop_ids = {}
+    for f in rows(sf001, "frontier"):
+        first = ((f["metadata"] and dict(f["metadata"]).get("shopId")) or [None])[0]
+        first = first.strip(" \t\n\x0b\f\r") if first is not None else None
+        shop_ids[f["url"]] = int(first) if first is not None and re.fullmatch(r"[+-]?[0-9]+", first) else None
+    candidates = []
+    for url, r in current(rows(sf001, "responses")).items():
+        if r["http_status"] is None or not 200 <= r["http_status"] <= 299 or r["content"] is None:
+            continue
+        if py_mime(r["content"], r["content_type"]) not in ("text/html", "application/xhtml+xml"):
+            continue
+        page = parse_page(py_decode(r["content"], py_charset(r["content"], r["content_type"])), url)
+        canonical = page["canonical_abs"]
+        host = py_host(url)
+        domain = py_domain(host, suffixes) if host else None
+        chost = py_host(canonical) if canonical else ""
+        same = bool(chost) and py_domain(chost, suffixes) == domain
+        out_url = canonical if same else url
+        candidates.append((out_url, r["fetched_at"], url, r["capture_id"], page, domain, host))
+    want = {}
+    for out_url, fetched, url, cid, page, domain, host in candidates:
+        old = want.get(out_url)
+        better = old is None or (fetched, ) > (old[0], ) or (fetched == old[0] and (url < old[1] or (
+            url == old[1] and cid > old[2])))
+        if better:
+            want[out_url] = (fetched, url, cid, page, domain, host)
+    expected = {u: (v[3]["text"], v[3]["title"], v[3]["keywords"], v[3]["description"], v[4], v[5],
+                    shop_ids.get(v[1]), v[0].replace(tzinfo=None)) for u, v in want.items()}
+    got = {r.url: (r.content, r.title, r.keywords, r.description, r.domain, r.host, r.shop_id, r.fetched_at)
+           for r in pages.build_documents(spark, sf001).collect()}
+    assert got == expected
