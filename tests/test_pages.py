@@ -422,3 +422,46 @@ def test_build_documents(spark, sf001):
     got = {r.url: (r.content, r.title, r.keywords, r.description, r.domain, r.host, r.shop_id, r.fetched_at)
            for r in pages.build_documents(spark, sf001).collect()}
     assert got == expected
+
+
+def test_page_records_match_python(spark, sf001, tmp_path):
+    import json
+
+    from harvestry.functions.html import parse_page
+
+    suffixes = {r["suffix"].lower() for r in rows(sf001, "public_suffixes")}
+    shop = {f["url"]: f["shop_id"] for f in rows(sf001, "frontier")}
+    want = {}
+    for url, r in current(rows(sf001, "responses")).items():
+        ctype = (r["content_type"] or "").lower()
+        if (r["http_status"] is None or not 200 <= r["http_status"] <= 299 or not r["content"]
+                or not ("text/html" in ctype or "application/xhtml+xml" in ctype) or shop.get(url) is None):
+            continue
+        html = py_decode(r["content"], py_charset(r["content"], r["content_type"]))
+        canonical = parse_page(html, url)["canonical_abs"]
+        chost = py_host(canonical) if canonical else ""
+        same = bool(chost) and py_domain(chost, suffixes) == py_domain(py_host(url), suffixes)
+        out = canonical if same else url
+        stamp = r["fetched_at"].astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%S.") + \
+            f"{r['fetched_at'].microsecond // 1000:03d}Z"
+        body = json.dumps({"shopId": shop[url], "fetchedDate": stamp, "url": out, "content": html},
+                          separators=(",", ":"), ensure_ascii=False)
+        want[r["capture_id"]] = (shop[url], out, html, body)
+    got = {r.capture_id: (r.shopId, r.url, r.content, r.body)
+           for r in outputs.publish_page_records(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    for cid, (shop_id, url, content, body) in got.items():
+        assert (shop_id, url, content) == want[cid][:3]
+        assert json.loads(body) == json.loads(want[cid][3])
+    manifest = outputs.archive_pages(spark, sf001, root=str(tmp_path)).collect()
+    by_path = {}
+    for m in sorted(manifest, key=lambda m: (m.url, m.capture_id)):
+        name = re.match(r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^@/?#]*@)?(?:www\.)?([^:/?#]*)", m.url)
+        domain = name.group(1).replace(".", "_") if name else ""
+        ms = int(next(r for r in rows(sf001, "responses") if r["capture_id"] == m.capture_id)["fetched_at"]
+                 .timestamp() * 1000)
+        stem = f"crawledPages/{domain}/{m.shopId}-{domain}-{ms}"
+        by_path.setdefault(stem, []).append(m)
+        k = len(by_path[stem])
+        assert m.path == (f"{stem}.html" if k == 1 else f"{stem}-{k}.html")
+        assert m.file_text == got[m.capture_id][2] + "\n" and m.bytes == len(m.file_text.encode("utf-8"))
