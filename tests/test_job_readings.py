@@ -89,3 +89,47 @@ def test_plan_fetch_slots(spark, request, which):
         delay = delays.get(origin) if delays.get(origin) is not None else 10.0
         want[r.url] = (r.host, r.rank, delay, now + dt.timedelta(seconds=(r.rank - 1) * delay))
     assert got == want
+
+
+def _attrs(tag):
+    import html as html_lib
+
+    found = {}
+    for m in re.finditer(r"""([A-Za-z_:][-A-Za-z0-9_:.]*)\s*=\s*("([^"]*)"|'([^']*)'|([^\s>]+))""", tag):
+        value = m.group(3) if m.group(3) is not None else m.group(4) if m.group(4) is not None else m.group(5)
+        found.setdefault(m.group(1).lower(), html_lib.unescape(value))
+    return found
+
+
+def _regex_fields(page):
+    import html as html_lib
+
+    text = re.sub(r"<!--.*?-->", "", page, flags=re.S)
+    text = re.sub(r"<(script|style)\b.*?</\1\s*>", "", text, flags=re.S | re.I)
+    title = re.search(r"<title\b[^>]*>(.*?)</title\s*>", text, re.S | re.I)
+    metas = [_attrs(m.group(0)) for m in re.finditer(r"<meta\b[^>]*>", text, re.I)]
+
+    def meta(*names):
+        for a in metas:
+            if a.get("name") in names:
+                return a.get("content", "").strip(" \t\n\r\f") if "content" in a else None
+        return None
+
+    canonical = None
+    for m in re.finditer(r"<[A-Za-z][^>]*\brel\s*=[^>]*>", text):
+        a = _attrs(m.group(0))
+        if "canonical" in a.get("rel", "").lower().split():
+            canonical = a["href"].strip(" \t\n\r\f") if "href" in a else None
+            break
+    title_text = " ".join(html_lib.unescape(title.group(1)).split()) if title else meta("title")
+    return canonical, meta("description", "Description"), title_text, meta("keywords")
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_extract_fields_match_a_regex_reading(spark, request, which):
+    tables = request.getfixturevalue(which)
+    decoded = {r.capture_id: r.html for r in pages.decode_pages(spark, tables).collect() if r.is_html}
+    got = {r.capture_id: (r.canonical, r.description, r.title, r.keywords)
+           for r in pages.extract_fields(spark, tables).collect()}
+    assert got
+    assert {cid: _regex_fields(decoded[cid]) for cid in got} == got
