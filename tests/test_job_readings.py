@@ -133,3 +133,47 @@ def test_extract_fields_match_a_regex_reading(spark, request, which):
            for r in pages.extract_fields(spark, tables).collect()}
     assert got
     assert {cid: _regex_fields(decoded[cid]) for cid in got} == got
+
+
+def _regex_links(page, page_url):
+    import html as html_lib
+
+    from harvestry.functions.uri import resolve
+
+    text = re.sub(r"<!--.*?-->", "", page, flags=re.S)
+    text = re.sub(r"<(script|style)\b.*?</\1\s*>", "", text, flags=re.S | re.I)
+    base = re.search(r"<base\b[^>]*>", text, re.I)
+    base_href = _attrs(base.group(0)).get("href") if base else None
+    base_url = resolve(page_url, base_href.strip(" \t\n\r\f")) if base_href is not None else page_url
+    page_nofollow = any(a.get("name", "").lower() == "robots" and "nofollow" in a.get("content", "").lower()
+                        for a in (_attrs(m.group(0)) for m in re.finditer(r"<meta\b[^>]*>", text, re.I)))
+    out = {}
+    for m in re.finditer(r"<a\b([^>]*)>(.*?)</a\s*>", text, re.S | re.I):
+        a = _attrs(m.group(1))
+        if "href" not in a:
+            continue
+        target = resolve(base_url, a["href"].strip(" \t\n\r\f"))
+        label = " ".join(html_lib.unescape(re.sub(r"<[^>]*>", "", m.group(2))).split())
+        entry = out.setdefault(target, ([], True))
+        if label and label not in entry[0]:
+            entry[0].append(label)
+        out[target] = (entry[0], entry[1] and "nofollow" in a.get("rel", "").lower().split())
+    return {u: (anchors, rel, page_nofollow) for u, (anchors, rel) in out.items()}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_extract_links_match_a_regex_reading(spark, request, which):
+    tables = request.getfixturevalue(which)
+    by_capture = {r.capture_id: r.html for r in pages.decode_pages(spark, tables).collect() if r.is_html}
+    newest = {}
+    for r in rows(tables, "responses"):
+        key = (r["fetched_at"], r["capture_id"])
+        if r["url"] not in newest or key > newest[r["url"]]:
+            newest[r["url"]] = key
+    decoded = {url: by_capture[key[1]] for url, key in newest.items() if key[1] in by_capture}
+    got = {}
+    for r in pages.extract_links(spark, tables).collect():
+        got.setdefault(r.source_url, {})[r.url] = (list(r.anchors), r.rel_nofollow, r.page_nofollow)
+    assert got
+    for source, found in got.items():
+        assert found == _regex_links(decoded[source], source), source
