@@ -74,3 +74,21 @@ def test_merge_matches_a_step_by_step_walk(spark, frontier_rows, raw_events, cop
     naive = {k: tuple(x.replace(tzinfo=None) if isinstance(x, dt.datetime) else x for x in v)
              for k, v in walk(frontier_rows, events).items()}
     assert got == naive
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(frontier_row, max_size=4, unique_by=lambda r: r[0]), st.lists(event, min_size=1, max_size=14))
+def test_error_escalation_matches_a_step_by_step_walk(spark, frontier_rows, raw_events):
+    events = [(u, s, st_, t, seq, d) for seq, (u, s, st_, t, d) in enumerate(raw_events, 1)]
+    start = spark.createDataFrame([(r[0], r[6] or 0) for r in frontier_rows] or [("none", 0)],
+                                  "url string, error_count int")
+    ev = spark.createDataFrame(events, EVENT_SCHEMA)
+    got = {r.seq: (r.status, r.error_count) for r in FR.escalate_errors(ev, 3, start).collect()}
+    counts = {r[0]: (r[6] or 0) for r in frontier_rows}
+    want = {}
+    for e in sorted((e for e in events if e[2] != "DISCOVERED"), key=lambda e: (e[0], e[3], e[4])):
+        count = counts.get(e[0], 0)
+        count = count + 1 if e[2] == "FETCH_ERROR" else 0
+        counts[e[0]] = count
+        want[e[4]] = ("ERROR" if e[2] == "FETCH_ERROR" and count >= 3 else e[2], count)
+    assert got == want
