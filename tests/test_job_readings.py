@@ -177,3 +177,17 @@ def test_extract_links_match_a_regex_reading(spark, request, which):
     assert got
     for source, found in got.items():
         assert found == _regex_links(decoded[source], source), source
+
+
+def test_union_status_events_is_the_bag_of_its_producers(spark, sf001):
+    from collections import Counter
+
+    want = Counter()
+    want.update((r.url, r.status, "fetch") for r in pages.classify_responses(spark, sf001).collect())
+    want.update((r.url, "DISCOVERED", "sitemap") for r in pages.expand_sitemaps(spark, sf001).collect())
+    want.update((r.url, "DISCOVERED", "sitemap") for r in pages.discover_sitemaps(spark, sf001).collect())
+    want.update((r.url, "DISCOVERED", "parse") for r in pages.clean_links(spark, sf001).collect()
+                if r.rejected_by is None)
+    want.update((r.url, "ERROR", "index") for r in pages.filter_robots(spark, sf001).collect() if not r.allowed)
+    got = Counter((r.url, r.status, r.source) for r in outputs.union_status_events(spark, sf001).collect())
+    assert got == want
