@@ -91,3 +91,15 @@ def test_fetch_metrics_stream_counts_closed_windows(spark, sf001, tmp_path):
     for w in windows:
         # A window written by the stream holds every on-time row of that window.
         assert batch[(w.task_id, w.bucket_start)][0] >= w.pages
+
+
+def test_fetch_metrics_stream_equals_batch_for_closed_windows(spark, sf001, tmp_path):
+    import datetime as dt
+
+    log = pq.read_table(os.path.join(sf001, "fetch_log.parquet"), columns=["ts"]).to_pylist()
+    watermark = max(r["ts"] for r in log).replace(tzinfo=None) - dt.timedelta(minutes=5)
+    windows = {(r.task_id, r.bucket_start): (r.pages, r.bytes)
+               for r in sm.stream_fetch_metrics(spark, sf001, root=str(tmp_path / "run")).collect()}
+    batch = {(r.task_id, r.bucket_start): (r.pages, r.bytes) for r in dashboards.fetch_metrics(spark, sf001).collect()
+             if r.bucket_start + dt.timedelta(seconds=10) <= watermark}
+    assert windows == batch
