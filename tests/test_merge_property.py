@@ -92,3 +92,24 @@ def test_error_escalation_matches_a_step_by_step_walk(spark, frontier_rows, raw_
         counts[e[0]] = count
         want[e[4]] = ("ERROR" if e[2] == "FETCH_ERROR" and count >= 3 else e[2], count)
     assert got == want
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["a.test", "b.test", "c.test", "d.test"]), st.integers(0, 3),
+                          st.integers(0, 30)), min_size=1, max_size=40, unique_by=lambda r: (r[0], r[2])),
+       st.integers(1, 3), st.integers(1, 3))
+def test_batch_selection_matches_python(spark, rows, max_hosts, per_host):
+    from harvestry.operators.schedule import select_batch
+
+    due = [(f"https://{h}/{n}", h, at(m)) for h, m, n in rows]
+    df = spark.createDataFrame(due, "url string, host string, next_fetch_at timestamp")
+    got = {(r.url, r.rank) for r in select_batch(df, max_hosts, per_host).collect()}
+    oldest = {}
+    for url, host, t in due:
+        oldest[host] = min(oldest.get(host, t), t)
+    hosts = sorted(oldest, key=lambda h: (oldest[h], h))[:max_hosts]
+    want = set()
+    for host in hosts:
+        ranked = sorted((u for u in due if u[1] == host), key=lambda u: (u[2], u[0]))[:per_host]
+        want.update((u[0], i) for i, u in enumerate(ranked, 1))
+    assert got == want
