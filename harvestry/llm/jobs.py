@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestry.llm import byte_bpe, language, quality_rules, simhash, token_counts
+from harvestry.llm import (byte_bpe, decontaminate, html_content, language, quality_classifier,
+                           quality_rules, simhash, token_counts)
 from harvestry.sources.tables import read_table
 
 
@@ -50,3 +51,21 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document to token ids, decode them, and return digests of both."""
     docs = read_table(spark, tables_dir, "documents")
     return byte_bpe.round_trip_digests(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def extract_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    return html_content.extract_main_text(read_table(spark, tables_dir, "pages"))
+
+
+def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the benchmark items that documents hold."""
+    return decontaminate.find_leaks(read_table(spark, tables_dir, "documents"),
+                                    read_table(spark, tables_dir, "benchmark"))
+
+
+def classify_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn from the labelled documents, then judge quality and toxicity of every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    weights, rates = quality_classifier.learn_weights(docs, read_table(spark, tables_dir, "labels"))
+    return quality_classifier.classify(docs, weights, rates)
