@@ -67,7 +67,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.
     found = docs.select("doc_id", F.posexplode(shingles(F.col("text"))).alias("pos", "gram"))
     windows = found.join(seeds, "gram").select(
         "doc_id", F.greatest(F.col("pos") - F.col("at"), F.lit(0)).alias("start"), "n").distinct()
-    laid = (docs.select("doc_id", "text").distinct().join(windows.groupBy("doc_id").agg(
+    laid = (docs.select("doc_id", "text").join(windows.groupBy("doc_id").agg(
                 F.collect_set(F.struct("start", "n")).alias("windows")), "doc_id")
             .select("doc_id", shingles(F.col("text")).alias("all"), "windows")
             .select("doc_id", "all", F.explode("windows").alias("w"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestry.llm import (byte_bpe, decontaminate, html_content, language, quality_classifier,
-                           quality_rules, simhash, token_counts)
+                           quality_rules, simhash, substring_dedup, suffix_dedup, token_counts)
 from harvestry.sources.tables import read_table
 
 
@@ -69,3 +69,13 @@ def classify_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     weights, rates = quality_classifier.learn_weights(docs, read_table(spark, tables_dir, "labels"))
     return quality_classifier.classify(docs, weights, rates)
+
+
+def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove 100-byte strings that occurred before from every document."""
+    return suffix_dedup.removal_digests(read_table(spark, tables_dir, "documents"), window=100)
+
+
+def remove_repeated_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove 35-word sequences that occur more than once from every document."""
+    return substring_dedup.removal_digests(read_table(spark, tables_dir, "documents"), window=35)

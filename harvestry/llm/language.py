@@ -50,8 +50,8 @@ def _compressors(dictionaries: dict[str, bytes], level: int) -> list[tuple[str,
 
 
 def identify_language(df: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.005,
-                      level: int = 6) -> DataFrame:
-    """Name the language of each whole text: ``doc_id, lang_pred, score, accepted``.
+                      level: int = 6, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Name the language of each whole text: the ``keep`` columns, ``lang_pred, score, accepted``.
 
     ``score`` is the share of bytes that the best dictionary saves against the
     second best, from 0 to 1.  A text is ``accepted`` when the score reaches
@@ -72,4 +72,4 @@ def identify_language(df: DataFrame, dictionaries: dict[str, bytes], min_margin:
 
         return of_text
 
-    return map_texts(df, make, "lang_pred string, score double, accepted boolean")
+    return map_texts(df, make, "lang_pred string, score double, accepted boolean", keep=keep)

@@ -32,35 +32,38 @@ def features(text: str | None) -> set[str]:
 
 
 def learn_weights(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_features: int = 5_000,
-                  min_docs: int = 5) -> tuple[dict[str, list[float]], dict[str, float]]:
+                  min_share: float = 0.01) -> tuple[dict[str, list[float]], dict[str, float]]:
     """Log-likelihood ratios of telling features, and the share of bad documents, for each target.
 
     Learns from about ``max_rows`` labelled documents, chosen by the hashed
-    ``doc_id``, and keeps the ``max_features`` features with the strongest
-    ratios that at least ``min_docs`` of them show.  Features must be three
-    times as frequent on one side, which keeps out topic and length.
+    ``doc_id``; of equal texts it takes one.  It keeps at most ``max_features``
+    signs of trouble: features ten times as frequent in bad documents, beyond
+    chance, and in at least a dozen and ``min_share`` of them.  What good documents have
+    more of is mostly length, and does not count.
     """
     known = labels.where("quality IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(
         (1 - F.min("quality")).alias("low_quality"), F.max("toxic").alias("toxic"))
     share = min(1.0, max_rows / max(1, known.count()))
     known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    texts = docs.select("doc_id", "text").join(known, "doc_id")
+    texts = docs.select("doc_id", "text").join(known, "doc_id").dropDuplicates(["text"])
     rows = map_texts(texts, lambda: lambda text: (list(features(text)),), "features array<string>",
                      keep=("doc_id", *TARGETS))
     rows = staged(rows, "labelled-features")
     n, *bad = rows.agg(F.count("*"), *[F.coalesce(F.sum(t), F.lit(0)) for t in TARGETS]).first()
     seen = rows.select(F.explode("features").alias("feature"), *TARGETS).groupBy("feature").agg(
-        F.count("*").alias("n"), *[F.sum(t).alias(t) for t in TARGETS]).where(F.col("n") >= min_docs)
+        F.count("*").alias("n"), *[F.sum(t).alias(t) for t in TARGETS])
 
     def ratio(target: str, n_bad: int) -> Column:
         with_bad, with_good = F.col(target) + 0.5, F.col("n") - F.col(target) + 0.5
-        value = F.log(with_bad / (n_bad + 1.0)) - F.log(with_good / (n - n_bad + 1.0))
-        # A ratio within four standard errors of the threshold may be chance.
-        sure = F.abs(value) - 4 * F.sqrt(1 / with_bad + 1 / with_good) > math.log(3)
-        return F.when(sure, value).otherwise(0.0).alias(target)
+        bad_share, good_share = with_bad / (n_bad + 1.0), with_good / (n - n_bad + 1.0)
+        value = F.log(bad_share / good_share)
+        overall = (F.col("n") + 1) / (n + 2.0)
+        chance = F.sqrt(overall * (1 - overall) * (1 / (n_bad + 1.0) + 1 / (n - n_bad + 1.0)))
+        telling = (value > math.log(10)) & (F.col(target) >= max(12.0, min_share * n_bad)) & (bad_share - good_share > 5 * chance)
+        return F.when(telling, value).otherwise(0.0).alias(target)
 
     weights = seen.select("feature", *[ratio(t, b) for t, b in zip(TARGETS, bad)])
-    strength = F.greatest(*[F.abs(t) for t in TARGETS])
+    strength = F.greatest(*TARGETS)
     top = weights.where(strength > 0).orderBy(strength.desc(), "feature").limit(max_features)
     rates = {t: (b + 0.5) / (n + 1.0) for t, b in zip(TARGETS, bad)}
     return {r.feature: [r[t] for t in TARGETS] for r in top.collect()}, rates

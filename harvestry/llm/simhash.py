@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harvestry.llm.common import map_texts, staged
+from harvestry.llm.common import map_texts, pair_blocks, staged
 from harvestry.llm.components import connected_components
 
 SEGMENTS = 32
@@ -109,12 +109,7 @@ def link_fingerprints(distinct: DataFrame, radius: int = 4, block_rows: int = 40
     counts = segment_counts(F.col("fp"))
     cells = distinct.select("fp", F.posexplode(F.array(
         *[counts.bitwiseAND(F.lit(m)) for m in band_masks(radius, spare)])).alias("band", "cell"))
-    sizes = cells.groupBy("band", "cell").count().where("count > 1")
-    blocks = F.ceil(F.col("count") / block_rows)
-    placed = (cells.join(sizes, ["band", "cell"])
-              .withColumn("own", F.pmod(F.xxhash64("fp"), blocks))
-              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-              .select("fp", "band", "cell", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    placed = pair_blocks(cells, ["band", "cell"], "fp", block_rows)
 
     def link(group: pa.Table) -> pa.Table:
         values = group.column("fp").to_numpy().view(np.uint64)
