@@ -18,8 +18,9 @@ from harvestry.sources.tables import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose language no dictionary tells clearly."""
-    found = language.identify_language(docs, language.learn_dictionaries(docs), keep=tuple(docs.columns))
-    return found.where("accepted").select(*docs.columns)
+    packed = docs.select("text", F.struct("*").alias("row"))
+    found = language.identify_language(packed, language.learn_dictionaries(docs), keep=("row",))
+    return found.where("accepted").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,9 +31,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut every 100-byte string that occurred before out of the texts."""
-    cut = suffix_dedup.remove_repeated_strings(docs, window=100, keep=tuple(c for c in docs.columns if c != "text"))
-    text = F.col("kept_text")
-    return cut.withColumn("text", text).withColumn("n_chars", F.length(text).cast("long")).select(*docs.columns)
+    packed = docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+    cut = suffix_dedup.remove_repeated_strings(packed, window=100, keep=("doc_id", "row"))
+    new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
+    return cut.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
