@@ -36,6 +36,8 @@ BLOCK = frozenset("""address article aside blockquote body br dd details dialog
 figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section summary
 table tbody td tfoot th thead tr ul""".split())
 HTML_SPACE = " \t\n\r\f"
+# Any other element ends the head, with or without its end tag.
+HEAD_ELEMENTS = frozenset("html head title meta link style script base noscript template".split())
 
 # Main-content selectors in priority order: (tag, attribute, value).
 MAIN_SELECTORS = (("div", "id", "maincontent"), ("div", "itemprop", "articleBody"), ("article", None, None))
@@ -83,6 +85,7 @@ class PageParser(HTMLParser):
         self.title_done = False
         self.in_title = False
         self.meta_title = None
+        self.metas_seen: set[str] = set()
         self.description = None
         self.keywords = None
         self.canonical = None
@@ -131,23 +134,31 @@ class PageParser(HTMLParser):
             if top == tag:
                 return
 
+    def _end_head(self) -> None:
+        """The body has started; an unclosed title or head ends here."""
+        self.in_head = False
+        if self.in_title:
+            self.in_title = False
+            self.title_done = True
+        if self.head_open:
+            self._pop_to("head")
+
     # -- parser callbacks ---------------------------------------------
+    def parse_marked_section(self, i, report=1):
+        """``<![...`` has no meaning in HTML pages: it is a comment up to the next ``>``."""
+        return self.parse_bogus_comment(i, 0)
+
     def handle_starttag(self, tag, attrs):
         a = {k: (v if v is not None else "") for k, v in attrs}
         self._meta_fields(tag, a)
         if tag == "head":
             self.in_head = True
-        elif tag == "body":
-            self.in_head = False
-            if self.in_title:  # an unclosed <title> ends where the body starts
-                self.in_title = False
-                self.title_done = True
-            if self.open_count.get("head", 0) > 0:  # so does an unclosed <head>
-                self._pop_to("head")
+        elif tag not in HEAD_ELEMENTS and not self._hidden():
+            self._end_head()
         if tag == "title" and not self.title_done and self.title is None and not self._hidden():
             self.title = []
             self.in_title = True
-        if tag == "a" and not self._hidden():
+        if tag == "a":
             self._close_anchor()
             if "href" in a:
                 rel = a.get("rel", "").lower().split()
@@ -170,7 +181,7 @@ class PageParser(HTMLParser):
     def handle_startendtag(self, tag, attrs):
         a = {k: (v if v is not None else "") for k, v in attrs}
         self._meta_fields(tag, a)
-        if tag == "a" and "href" in a and not self._hidden():
+        if tag == "a" and "href" in a:
             self._close_anchor()
             rel = a.get("rel", "").lower().split()
             self.anchors.append({"href": a["href"].strip(HTML_SPACE), "text": [],
@@ -196,12 +207,10 @@ class PageParser(HTMLParser):
             return
         if content is not None:
             content = content.strip(HTML_SPACE)
-        if name in ("description", "Description") and self.description is None:
-            self.description = content
-        elif name == "keywords" and self.keywords is None:
-            self.keywords = content
-        elif name == "title" and self.meta_title is None:
-            self.meta_title = content
+        field = {"Description": "description", "title": "meta_title"}.get(name, name)
+        if field in ("description", "keywords", "meta_title") and field not in self.metas_seen:
+            self.metas_seen.add(field)  # the first element counts, with or without content
+            setattr(self, field, content)
         if name.lower() == "robots" and content and "nofollow" in content.lower():
             self.nofollow = True
 
@@ -217,23 +226,24 @@ class PageParser(HTMLParser):
             self._emit("\n")
 
     def handle_data(self, data):
+        if self.stack and self.stack[-1] in ("script", "style"):
+            return
+        if self.anchor is not None:
+            self.anchor["text"].append(data)
         if self._hidden():
             return
         if self.in_title and self.title is not None:
             self.title.append(data)
-        if self.anchor is not None:
-            self.anchor["text"].append(data)
+        elif self.head_open and self.stack[-1] == "head" and data.strip(HTML_SPACE):
+            self._end_head()
         if self.in_head or self.head_open:
             return
         self._emit(data)
 
     # -- results -------------------------------------------------------
     def feed_all(self, html: str) -> "PageParser":
-        try:
-            self.feed(html)
-            self.close()
-        except Exception:  # keep what was collected before the markup broke
-            pass
+        self.feed(html)
+        self.close()
         self._close_anchor()
         for key in list(self.captures):
             self.finished[key] = self.captures.pop(key)

@@ -7,6 +7,8 @@ RFC 3986: ``scheme://userinfo@host:port/path?query#fragment``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,8 +61,17 @@ def path_and_query(url: Column | str) -> Column:
             .otherwise(F.concat(F.lit("/"), rest)))
 
 
+def bound(value: Column, of_value: Callable[[Column], Column]) -> Column:
+    """``of_value(value)`` with ``value`` computed once, however often it is used.
+
+    Without this, each use repeats the whole expression, and a chain of steps
+    grows until planning takes longer than the work.
+    """
+    return F.get(F.transform(F.array(value), of_value), F.lit(0))
+
+
 def strip_whitespace(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, r"^\s+|\s+\z", "")
 
 
 def percent_encode_unsafe(c: Column) -> Column:
@@ -87,26 +98,24 @@ def lower_keeping_escapes(text: Column) -> Column:
 def normalize(url: Column | str) -> Column:
     """Normalize a URL; NULL when the result is not a valid absolute URL.
 
-    Steps, in order: trim white space; cut from the first ``#``; lower-case
+    Steps, in order: trim white space; cut from the first ``#`` and trim again; lower-case
     scheme and host (existing ``%XX`` escapes stay as written); when there is no ``?``, turn the first ``&`` that is
     followed by ``key=`` into ``?``; percent-encode unsafe characters.  The
     result must have ``scheme://`` and a non-empty host.  Applying it twice
     changes nothing.
     """
-    u = strip_whitespace(col_(url))
-    u = F.regexp_replace(u, r"#.*$", "")
-    parts = rf"^({SCHEME})://([^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)(.*)$"
-    sch = F.regexp_extract(u, parts, 1)
-    user = F.regexp_extract(u, parts, 2)
-    hst = F.regexp_extract(u, parts, 3)
-    rest = F.regexp_extract(u, parts, 4)
-    rebuilt = F.concat(F.lower(sch), F.lit("://"), user, lower_keeping_escapes(hst), rest)
-    fixed_query = F.when(~rebuilt.contains("?"),
-                         F.regexp_replace(rebuilt, r"^(.*?)&(?=[^&=]+=)", "$1?")
-                         ).otherwise(rebuilt)
-    encoded = percent_encode_unsafe(fixed_query)
-    valid = (sch != "") & (hst != "")
-    return F.when(valid, encoded)
+    parts = rf"(?s)^({SCHEME})://([^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)(.*)$"
+
+    def of_trimmed(u: Column) -> Column:
+        sch, user, hst, rest = (F.regexp_extract(u, parts, i) for i in range(1, 5))
+        rebuilt = F.concat(F.lower(sch), F.lit("://"), user, bound(hst, lower_keeping_escapes), rest)
+        return F.when((sch != "") & (hst != ""), bound(bound(rebuilt, open_query), percent_encode_unsafe))
+
+    def open_query(u: Column) -> Column:
+        return F.when(~u.contains("?"), F.regexp_replace(u, r"(?s)^(.*?)&(?=[^&=]+=)", "$1?")).otherwise(u)
+
+    cut = F.regexp_replace(strip_whitespace(col_(url)), r"(?s)#.*$", "")
+    return bound(strip_whitespace(cut), of_trimmed)
 
 
 def archive_domain(url: Column | str) -> Column:

@@ -11,7 +11,7 @@ averages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvestry.operators.common import as_timestamp, bucket_start, first_meta, global_top_n, top_n
@@ -45,19 +45,22 @@ def top_hosts(frontier: DataFrame, n: int = 50) -> DataFrame:
 
 # -- fetcher throughput ----------------------------------------------------
 
-def fetch_metrics(fetch_log: DataFrame, bucket: str = "10 seconds", bucket_seconds: float = 10.0) -> DataFrame:
+def per_second(window: str) -> list[Column]:
+    """Pages and bytes per second of a window of any length."""
+    seconds = (F.unix_micros(f"{window}.end") - F.unix_micros(f"{window}.start")) / 1e6
+    return [(F.col(c) / seconds).alias(f"{c}_per_s") for c in ("pages", "bytes")]
+
+
+def fetch_metrics(fetch_log: DataFrame, bucket: str = "10 seconds") -> DataFrame:
     """Pages and bytes per fetcher task and bucket, with per-second rates.
 
     Missing byte counts (failed connections) count as zero.
     """
     per_bucket = (fetch_log
-                  .groupBy("task_id", bucket_start("ts", bucket).alias("bucket_start"))
+                  .groupBy("task_id", F.window("ts", bucket).alias("w"))
                   .agg(F.count(F.lit(1)).alias("pages"),
                        F.sum(F.coalesce(F.col("bytes"), F.lit(0))).cast("long").alias("bytes")))
-    return per_bucket.select(
-        "task_id", "bucket_start", "pages", "bytes",
-        (F.col("pages") / F.lit(bucket_seconds)).alias("pages_per_s"),
-        (F.col("bytes") / F.lit(bucket_seconds)).alias("bytes_per_s"))
+    return per_bucket.select("task_id", F.col("w.start").alias("bucket_start"), "pages", "bytes", *per_second("w"))
 
 
 def metric_rows(metrics: DataFrame, name: str) -> DataFrame:

@@ -41,7 +41,8 @@ DEFAULT_URL_RULES = (
 
 # Opt-in rewrite presets (pattern, replacement); none is active by default.
 REWRITE_PRESETS = {
-    "session_ids": (r"(?i)[?&](jsessionid|phpsessid|sid|sessionid)=[0-9a-z]+", ""),
+    "session_ids": (r"(?i)(?<=[?&])(?:jsessionid|phpsessid|sid|sessionid)=[0-9a-z]+&"
+                    r"|[?&](?:jsessionid|phpsessid|sid|sessionid)=[0-9a-z]+(?=#|$)", ""),
     "default_pages": (r"/(index|default)\.(html?|php|aspx?)$", "/"),
     "empty_query_pair": (r"\?&", "?"),
     "repeated_ampersands": (r"&{2,}", "&"),
@@ -174,6 +175,7 @@ class Step:
     name: str
     check: Callable[[], Column] | None = None
     transform: Callable[[], Column] | None = None
+    metadata_key: str | None = None  # the key of the source page that ``check`` reads as ``_src_flag``
 
 
 def default_steps(max_length: int = 1024, max_repeat: int = 3, max_depth: int = -1, rewrite_rules=(),
@@ -188,12 +190,13 @@ def default_steps(max_length: int = 1024, max_repeat: int = 3, max_depth: int =
         Step("rewrite_urls", transform=lambda: rewrite(url, rewrite_rules)),
         Step("filter_url_rules", check=lambda: rules_ok(url, url_rules)),
         Step("drop_self_links", check=lambda: url != src),
-        Step("filter_link_metadata", check=lambda: metadata_ok(F.col("_src_flag"), metadata_pair[1], metadata_keep)),
+        Step("filter_link_metadata", check=lambda: metadata_ok(F.col("_src_flag"), metadata_pair[1], metadata_keep),
+             metadata_key=metadata_pair[0]),
     ]
 
 
 def clean_links(links: DataFrame, frontier: DataFrame | None = None, steps: list[Step] | None = None,
-                audit: bool = False, metadata_key: str = "isSitemap") -> DataFrame:
+                audit: bool = False) -> DataFrame:
     """Run the cleaning chain.
 
     Output keeps the input columns, with ``raw_url`` (the original target),
@@ -202,6 +205,7 @@ def clean_links(links: DataFrame, frontier: DataFrame | None = None, steps: list
     ``rejected_by`` (NULL when kept).  Without audit only kept links remain.
     """
     steps = steps if steps is not None else default_steps()
+    metadata_key = next((s.metadata_key for s in steps if s.metadata_key), "isSitemap")
     df = links.withColumn("raw_url", F.col("url"))
     if frontier is not None:
         df = df.join(source_facts(frontier, metadata_key), "source_url", "left")

@@ -36,12 +36,16 @@ def decode_pages(fetched: DataFrame, limit: int = -1, sniff_bytes: int = 10000)
     bodies (``is_html`` false), which the crawl marks as errors.  Keeps every
     input column except ``content``.
     """
-    ok = successful(fetched)
+    return decoded_captures(successful(fetched), limit, sniff_bytes)
+
+
+def decoded_captures(fetched: DataFrame, limit: int = -1, sniff_bytes: int = 10000) -> DataFrame:
+    """The columns of :func:`decode_pages` for every capture, failed ones included."""
     body = F.col("content") if limit < 0 else F.substring(F.col("content"), 1, limit)
     mime = CS.detect_mime(body, F.col("content_type"), sniff_bytes)
     charset = CS.detect_charset(body, F.col("content_type"), sniff_bytes)
-    out = (ok.withColumn("mime", mime).withColumn("charset", charset)
-           .withColumn("is_html", F.col("mime").isin(*HTML_MIMES)))
+    out = (fetched.withColumn("mime", mime).withColumn("charset", charset)
+           .withColumn("is_html", F.col("content").isNotNull() & F.col("mime").isin(*HTML_MIMES)))
     out = out.withColumn("html", F.when(F.col("is_html"), CS.decode_body(body, F.col("charset"))))
     return out.drop("content")
 
@@ -77,8 +81,8 @@ def split_sitemaps(fetched: DataFrame, frontier: DataFrame | None = None, sniff:
 
 def html_pages(responses: DataFrame, limit: int = -1) -> DataFrame:
     """Current captures that decode as HTML, with their ``html``."""
-    current = current_captures(responses)
-    return decode_pages(current, limit).where(F.col("is_html"))
+    decoded = decoded_captures(responses, limit)  # before the choice, so only HTML bodies are shuffled
+    return current_captures(decoded).where(F.col("http_status").between(200, 299) & F.col("is_html"))
 
 
 _SPARK_TYPES = {

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from harvestry.operators import analytics as A
 from harvestry.plans.settings import METRICS_ALLOW, METRICS_DENY, RUN_TIME
 from harvestry.session import run_dir
-from harvestry.sources.sinks import read_metrics_store, write_metrics
-from harvestry.sources.tables import read_table, table_path
+from harvestry.sources.sinks import delivery_id, read_metrics_store, write_metrics
+from harvestry.sources.tables import read_table
 
 
 def status_counts(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
@@ -30,7 +29,7 @@ def fetch_metrics(spark: SparkSession, tables_dir: str, bucket: str = "10 second
     stored = spark.read.parquet(f"{root}/fetch_metrics")
     points = A.wide_to_datapoints(stored, "bucket_start", "fetch", "task_id",
                                   ["pages", "bytes", "pages_per_s", "bytes_per_s"], "fetch_log")
-    write_metrics(points, f"{root}/metrics", batch_id=batch_id_for(table_path(tables_dir, "fetch_log")))
+    write_metrics(points, f"{root}/metrics", batch_id=delivery_id(read_table(spark, tables_dir, "fetch_log")))
     return stored
 
 
@@ -84,21 +83,16 @@ def due_backlog(spark: SparkSession, tables_dir: str, now=RUN_TIME) -> DataFrame
     return A.due_backlog(read_table(spark, tables_dir, "frontier"), now)
 
 
-def batch_id_for(source: str) -> str:
-    """A stable delivery-batch id for one input, so reruns overwrite instead of appending."""
-    return f"{zlib.crc32(source.encode('utf-8')):08x}"
-
-
 def ingest_metrics(spark: SparkSession, tables_dir: str, allow=METRICS_ALLOW, deny=METRICS_DENY,
                    store_root: str | None = None, batch_id: str | None = None) -> DataFrame:
     """Append the allowed topology datapoints to the metrics store, partitioned by day.
 
-    The batch id defaults to one derived from the source path, so rerunning the
-    job on the same input replaces its partitions instead of appending twice.
+    The batch id defaults to one derived from the input files: rerunning the
+    job on them appends nothing, and a later delivery is added to the store.
     """
     root = store_root or run_dir(spark, "ingest_metrics")
     kept = A.select_metric_names(_metrics(spark, tables_dir), tuple(allow), tuple(deny))
-    write_metrics(kept, f"{root}/metrics", batch_id or batch_id_for(table_path(tables_dir, "metrics")))
+    write_metrics(kept, f"{root}/metrics", batch_id or delivery_id(_metrics(spark, tables_dir)))
     return read_metrics_store(spark, f"{root}/metrics").select(
         "name", "src_component_id", "src_task_id", "src_worker_host", "src_worker_port",
         "timestamp", "value", "day")

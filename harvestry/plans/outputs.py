@@ -10,11 +10,10 @@ from harvestry.operators import pages as P
 from harvestry.operators.common import current_captures
 from harvestry.plans.frontier import select_batch
 from harvestry.plans.settings import RUN_TIME
-from harvestry.session import run_dir
-from harvestry.plans.dashboards import batch_id_for
-from harvestry.sources.sinks import archive_paths, upsert_documents, write_archive_files, write_messages
+from harvestry.session import run_dir, staged
+from harvestry.sources.sinks import archive_paths, delivery_id, upsert_documents, write_archive_files, write_messages
 from harvestry.sources.store import SnapshotStore
-from harvestry.sources.tables import read_table, table_path
+from harvestry.sources.tables import read_table
 
 RECORD_COLUMNS = ("capture_id", "shopId", "fetchedDate", "url", "content", "routing_key", "body")
 
@@ -42,7 +41,9 @@ def page_records(spark: SparkSession, tables_dir: str, work_dir: str) -> tuple[D
     suffixes = read_table(spark, tables_dir, "public_suffixes")
     frontier = read_table(spark, tables_dir, "frontier")
     pages = publishable_pages(read_table(spark, tables_dir, "responses"))
-    parsed = P.resolve_canonical(P.parse_pages(pages.select("capture_id", "url", "fetched_at", "html")), suffixes)
+    once = staged(P.parse_pages(pages.select("capture_id", "url", "fetched_at", "html")).select(
+        "capture_id", "url", "fetched_at", "html", "canonical_abs"), "parsed-pages")
+    parsed = P.resolve_canonical(once, suffixes)
     parsed.select("capture_id", "url", "fetched_at", "html", "output_url").write.mode("overwrite").parquet(
         f"{work_dir}/pages")
     stored = spark.read.parquet(f"{work_dir}/pages")
@@ -53,12 +54,12 @@ def publish_page_records(spark: SparkSession, tables_dir: str, store_root: str |
     """Page records as JSON messages in the outbox, with a count of pages left out for a missing shop id.
 
     The outbox is partitioned by routing key and delivery batch (derived from
-    the source), so rerunning the job replaces its own messages instead of
+    the input files), so rerunning the job replaces its own messages instead of
     adding them twice.
     """
     root = store_root or run_dir(spark, "publish_page_records")
     records, pages = page_records(spark, tables_dir, f"{root}/work")
-    batch = batch_id_for(table_path(tables_dir, "responses"))
+    batch = delivery_id(read_table(spark, tables_dir, "responses"))
     write_messages(P.page_messages(records), f"{root}/outbox", batch)
     left_out = (pages.select("capture_id").join(records.select("capture_id"), "capture_id", "left_anti")
                 .agg(F.count(F.lit(1)).alias("pages_without_shop_id")))

@@ -12,6 +12,7 @@ from harvestry.operators import sitemaps as S
 from harvestry.operators.common import current_captures
 from harvestry.operators.fetch import classify_responses as classify_op, follow_redirects as follow_op
 from harvestry.plans.settings import MAX_LINK_DEPTH, SESSION_ID_RULES
+from harvestry.session import staged
 from harvestry.sources.tables import read_table
 
 
@@ -57,7 +58,7 @@ def tag_domain(spark: SparkSession, tables_dir: str, by_host: bool = False) -> D
 
 
 def resolve_canonical(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parsed = parsed_pages(spark, tables_dir)
+    parsed = staged(parsed_pages(spark, tables_dir).select("capture_id", "url", "canonical_abs"), "parsed-pages")
     return P.resolve_canonical(parsed, _t(spark, tables_dir, "public_suffixes")).select(
         "capture_id", "url", "canonical_abs", "output_url")
 
@@ -65,7 +66,7 @@ def resolve_canonical(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Searchable documents, one per output URL, newest fetch winning."""
     suffixes = _t(spark, tables_dir, "public_suffixes")
-    parsed = P.resolve_canonical(parsed_pages(spark, tables_dir), suffixes)
+    parsed = P.resolve_canonical(staged(parsed_pages(spark, tables_dir).drop("links"), "parsed-pages"), suffixes)
     return P.build_documents(parsed, _t(spark, tables_dir, "frontier"), suffixes)
 
 
@@ -154,7 +155,7 @@ def follow_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- robots and sitemaps ---------------------------------------------------------------
 
 def robots_rules(spark: SparkSession, tables_dir: str, agent: str = "shopbot") -> DataFrame:
-    return R.robots_rules(R.robots_captures(_t(spark, tables_dir, "responses")), agent)
+    return R.robots_rules(R.robots_files(_t(spark, tables_dir, "responses")), agent)
 
 
 def discover_sitemaps(spark: SparkSession, tables_dir: str) -> DataFrame:

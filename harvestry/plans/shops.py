@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from harvestry.operators.completion import (finished_shops as finished_shops_op, newly_finished_shops,
                                             notice_messages, shop_progress as shop_progress_op)
+from harvestry.operators.common import as_timestamp
 from harvestry.plans.settings import RUN_TIME
-from harvestry.session import run_dir
+from harvestry.session import shared_dir
+from harvestry.sources.sinks import delivery_id
 from harvestry.sources.store import SnapshotStore
 from harvestry.sources.tables import read_table
 
@@ -50,10 +52,17 @@ def announce_finished_shops(spark: SparkSession, tables_dir: str, now=RUN_TIME,
                             store_root: str | None = None) -> DataFrame:
     """Publish one notice message per newly finished shop.
 
-    Returns the committed outbox rows: shop_id and the message envelope.
+    Returns the messages committed for this input and run time: shop_id and
+    the envelope.  The store belongs to the input files, so a rerun finds the
+    notices of the first run, commits none again and returns the same rows.
     """
-    store = SnapshotStore(spark, store_root or run_dir(spark, "announce_finished_shops"))
     frontier = read_table(spark, tables_dir, "frontier")
     notified = read_table(spark, tables_dir, "notified")
-    return announce(spark, frontier, store, notified, now).select(
+    root = store_root or f"{shared_dir(spark)}/notices/{delivery_id(frontier)}-{delivery_id(notified)}"
+    store = SnapshotStore(spark, root)
+    announce(spark, frontier, store, notified, now)
+    told = store.read("notified").where(F.col("notified_at") == as_timestamp(now)).join(
+        notified.select("shop_id"), "shop_id", "left_anti")
+    return notice_messages(told.select(
+        "shop_id", F.col("shop_id").alias("shopName"), F.col("notified_at").alias("finishedDate"))).select(
         "shop_id", "exchange", "routing_key", "content_type", "persistent", "body")

@@ -19,6 +19,17 @@ from harvestry.operators.common import utc_day
 from harvestry.session import local_path
 
 
+def delivery_id(df: DataFrame) -> str:
+    """The batch id of one delivery: names the input files that ``df`` reads.
+
+    A retry over the same files has the same id.  Files that arrive later, or
+    replace earlier ones at the same path, make a new delivery.
+    """
+    files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    digest = files.agg(F.expr("bit_xor(xxhash64(file_path, file_size, file_modification_time))")).first()[0]
+    return f"{(digest or 0) & (1 << 64) - 1:016x}"
+
+
 def write_messages(messages: DataFrame, path: str, batch_id: str = "0") -> None:
     """Append messages to the outbox at ``path``, partitioned by routing key.
 
@@ -42,8 +53,13 @@ def write_metrics(datapoints: DataFrame, path: str, batch_id: str = "0") -> None
      .partitionBy("day", "batch_id").parquet(path))
 
 
+METRICS_STORE_SCHEMA = ("name string, src_component_id string, src_task_id long, src_worker_host string, "
+                        "src_worker_port long, timestamp timestamp, value double, day date, batch_id string")
+
+
 def read_metrics_store(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("batch_id")
+    """All datapoints of the store, which may still be empty."""
+    return spark.read.schema(METRICS_STORE_SCHEMA).parquet(path).drop("batch_id")
 
 
 def upsert_documents(existing: DataFrame | None, new: DataFrame) -> DataFrame:

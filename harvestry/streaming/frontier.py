@@ -64,17 +64,18 @@ def start_store(spark: SparkSession, root: str, frontier: DataFrame, notified: D
 
 
 def stream_frontier(spark: SparkSession, tables_dir: str, root: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None, every: str | None = None) -> DataFrame:
     """Apply the status change log, read as a stream, to the frontier; return the final frontier."""
     root = root or run_dir(spark, "stream_frontier")
     store = start_store(spark, root, read_table(spark, tables_dir, "frontier"))
     events = read_stream_table(spark, tables_dir, "status_updates", max_files_per_trigger)
-    run_available(events, frontier_updater(spark, store), f"{root}/checkpoint")
+    run_available(events, frontier_updater(spark, store), f"{root}/checkpoint", every=every)
     return store.read("frontier").select(*OUTPUT_COLUMNS)
 
 
 def stream_finished_shops(spark: SparkSession, tables_dir: str, root: str | None = None,
-                          max_files_per_trigger: int | None = None, clock=None) -> DataFrame:
+                          max_files_per_trigger: int | None = None, clock=None,
+                          every: str | None = None) -> DataFrame:
     """Announce each shop once, when a micro-batch leaves it with nothing pending.
 
     Returns every notice message committed so far, with its shop id.
@@ -83,7 +84,7 @@ def stream_finished_shops(spark: SparkSession, tables_dir: str, root: str | None
     store = start_store(spark, root, read_table(spark, tables_dir, "frontier"),
                         read_table(spark, tables_dir, "notified"))
     events = read_stream_table(spark, tables_dir, "status_updates", max_files_per_trigger)
-    run_available(events, frontier_updater(spark, store, announce=True, clock=clock), f"{root}/checkpoint")
+    run_available(events, frontier_updater(spark, store, announce=True, clock=clock), f"{root}/checkpoint", every=every)
     notices = union_committed(spark, store, "notices")
     if notices is None:
         return spark.createDataFrame([], "shop_id long, exchange string, routing_key string, content_type string, "

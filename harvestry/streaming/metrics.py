@@ -11,18 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from harvestry.operators.analytics import per_second
 from harvestry.session import run_dir
 from harvestry.sources.tables import read_stream_table
 
 
-def windowed_fetch_metrics(fetch_log: DataFrame, bucket: str = "10 seconds", late: str = "5 minutes",
-                           bucket_seconds: float = 10.0) -> DataFrame:
+def windowed_fetch_metrics(fetch_log: DataFrame, bucket: str = "10 seconds", late: str = "5 minutes") -> DataFrame:
     counts = (fetch_log.withWatermark("ts", late)
               .groupBy(F.window("ts", bucket).alias("w"), "task_id")
               .agg(F.count(F.lit(1)).alias("pages"), F.sum(F.coalesce(F.col("bytes"), F.lit(0))).cast("long").alias("bytes")))
-    return counts.select("task_id", F.col("w.start").alias("bucket_start"), "pages", "bytes",
-                         (F.col("pages") / F.lit(bucket_seconds)).alias("pages_per_s"),
-                         (F.col("bytes") / F.lit(bucket_seconds)).alias("bytes_per_s"))
+    return counts.select("task_id", F.col("w.start").alias("bucket_start"), "pages", "bytes", *per_second("w"))
 
 
 def stream_fetch_metrics(spark: SparkSession, tables_dir: str, root: str | None = None, bucket: str = "10 seconds",

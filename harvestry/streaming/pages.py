@@ -41,19 +41,28 @@ def page_output(spark: SparkSession, captures: DataFrame, frontier: DataFrame, s
     parsed.write.mode("overwrite").parquet(f"{work_dir}/parsed")
     parsed = spark.read.parquet(f"{work_dir}/parsed")
     messages = P.page_messages(P.build_page_records(parsed, frontier)).select(*RECORD_COLUMNS)
-    fetch_events = classify_responses(captures, frontier).select(
-        F.col("url").alias("page_url"), "url", "status", "event_time", F.lit("fetch").alias("source"))
-    links = P.apply_nofollow(P.extract_links(parsed))
-    discovered = clean_links(links, frontier).join(
-        parsed.select(F.col("url").alias("source_url"), F.col("fetched_at").alias("event_time")), "source_url")
-    parse_events = discovered.select(F.col("source_url").alias("page_url"), "url", F.lit("DISCOVERED").alias("status"),
-                                     "event_time", F.lit("parse").alias("source"))
-    events = fetch_events.unionByName(parse_events).repartition("page_url")
+    known = frontier.select(F.col("url").alias("page_url"), "shop_id", F.col("depth").alias("_depth"), "metadata")
+    outcomes = classify_responses(captures, frontier).select(
+        F.col("url").alias("page_url"), "url", "status", "event_time", "capture_id", F.lit("fetch").alias("source"))
+    fetch_events = outcomes.join(known, "page_url", "left").withColumnRenamed("_depth", "depth")
+    # The capture rides along with each link: a URL captured twice gives the links of each capture once.
+    links = parsed.where(~F.col("page_nofollow")).select(
+        F.col("url").alias("source_url"), F.col("fetched_at").alias("event_time"), "capture_id",
+        F.explode("links").alias("l")).where(~F.col("l.rel_nofollow"))
+    found = clean_links(links.select("source_url", "event_time", "capture_id", F.col("l.url").alias("url")), frontier)
+    discovered = found.select(F.col("source_url").alias("page_url"), "url", F.lit("DISCOVERED").alias("status"),
+                              "event_time", "capture_id", F.lit("parse").alias("source")).distinct()
+    parse_events = discovered.join(known, "page_url", "left").withColumn(
+        "metadata", F.map_filter("metadata", lambda k, v: k == "shopId")).withColumn(
+        "depth", (F.col("_depth") + 1).cast("int")).drop("_depth")
+    # The sequence number follows from what the event says, so a repeated batch repeats it.
+    events = (fetch_events.unionByName(parse_events)
+              .withColumn("seq", F.xxhash64("capture_id", "url", "status")).drop("capture_id").repartition("page_url"))
     return messages, events
 
 
 def stream_pages(spark: SparkSession, tables_dir: str, root: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, every: str | None = None) -> DataFrame:
     """Page-record messages for arriving captures; returns all messages committed so far.
 
     The newest-capture check keeps per-URL state in the streaming state
@@ -79,7 +88,7 @@ def stream_pages(spark: SparkSession, tables_dir: str, root: str | None = None,
     with_at = stream.withColumn("_at", F.unix_micros("fetched_at"))
     newest = with_at.groupBy("url").applyInPandasWithState(
         keep_newest, with_at.schema, STATE_SCHEMA, "append", "NoTimeout")
-    run_available(newest, handle, f"{root}/checkpoint")
+    run_available(newest, handle, f"{root}/checkpoint", every=every)
     out = union_committed(spark, store, "outbox")
     if out is None:
         return spark.createDataFrame([], "capture_id long, shopId long, fetchedDate timestamp, url string, "

@@ -271,7 +271,7 @@ def test_rewrite_presets_are_opt_in(spark):
     assert unchanged == {f"https://shop.example.com/p?sid={sid}&a=1", "https://shop.example.com/index.html"}
     rules = (L.REWRITE_PRESETS["session_ids"], L.REWRITE_PRESETS["default_pages"])
     rewritten = {r.url for r in L.rewrite_urls(df, rules).collect()}
-    assert rewritten == {"https://shop.example.com/p&a=1", "https://shop.example.com/"}
+    assert rewritten == {"https://shop.example.com/p?a=1", "https://shop.example.com/"}
 
 
 def test_unclosed_title_ends_at_body():

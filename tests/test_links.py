@@ -33,7 +33,7 @@ def py_host(url):
 
 def py_normalize(url):
     u = url.strip(JAVA_SPACE)
-    u = u.split("#", 1)[0]
+    u = u.split("#", 1)[0].strip(JAVA_SPACE)
     m = re.match(r"^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)(.*)$", u, re.S)
     if not m or not m.group(3):
         return None
