@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
-from harvestry.session import run_dir
-
 
 def map_texts(df: DataFrame, make: Callable[[], Callable[[str | None], tuple]], schema: str,
               column: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -38,17 +36,6 @@ def map_texts(df: DataFrame, make: Callable[[], Callable[[str | None], tuple]],
     return kept.mapInArrow(run, out)
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the shared folder and read it back.
-
-    This cuts the lineage: later steps, and retries after a lost executor,
-    read the written rows instead of computing them again.
-    """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def model_file(df: DataFrame, path: str):
     """The bytes of a small vocabulary file, sent to each executor once."""
     return df.sparkSession.sparkContext.broadcast(Path(path).read_bytes())

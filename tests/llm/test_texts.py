@@ -17,7 +17,12 @@ from harvestry.llm.html_content import extract_main_text, main_text, minimum_cut
 
 JSON = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-TEXTS = st.text(st.sampled_from(list("ab 1'\n\t!é中😀 ") + ["the ", "<|endoftext|>", "՘"]), max_size=40)
+
+
+@cache
+def counter() -> token_counts.PieceCounter:
+    with open(JSON, "rb") as f:
+        return token_counts.PieceCounter(f.read())
 
 
 def test_token_counts_match_the_library(docs, rows):
