@@ -301,10 +301,12 @@ def test_page_records_and_archive(spark, sf001, tmp_path):
             assert fh.read() == m.file_text
 
 
-def test_announcing_twice_announces_nothing_new(spark, sf001, tmp_path):
+def test_announcing_twice_commits_each_notice_once(spark, sf001, tmp_path):
     first = shops.announce_finished_shops(spark, sf001, store_root=str(tmp_path)).collect()
     second = shops.announce_finished_shops(spark, sf001, store_root=str(tmp_path)).collect()
-    assert first and not second
+    assert first and sorted(first) == sorted(second)
+    outboxes = [r.shop_id for r in spark.read.parquet(f"{tmp_path}/v*/outbox").collect()]
+    assert len(outboxes) == len(set(outboxes)) == len(first)  # each notice was committed once
 
 
 def test_metrics_rerun_does_not_append_twice(spark, sf001, tmp_path):
