@@ -95,13 +95,26 @@ def lower_keeping_escapes(text: Column) -> Column:
     return F.when(text.contains("%"), kept).otherwise(F.lower(text))
 
 
-def normalize(url: Column | str) -> Column:
+def drop_hash_values(url: Column) -> Column:
+    """``url`` without the query pairs whose value is 32 hexadecimal digits."""
+    query = F.regexp_extract(url, r"(?s)\?([^#]*)", 1)
+    kept = F.array_join(F.filter(F.split(query, "&"), lambda pair: ~pair.rlike(r"=[0-9A-Fa-f]{32}\z")), "&")
+    before, after = F.regexp_extract(url, r"(?s)^([^?#]*)", 1), F.regexp_extract(url, r"(?s)(#.*)$", 1)
+    return F.when(query.rlike(r"=[0-9A-Fa-f]{32}(&|\z)"),
+                  F.concat(before, F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise(""), after)).otherwise(url)
+
+
+def normalize(url: Column | str, remove_anchor: bool = True, repair_query: bool = True, check_valid: bool = True,
+              remove_hashes: bool = False) -> Column:
     """Normalize a URL; NULL when the result is not a valid absolute URL.
 
-    Steps, in order: trim white space; cut from the first ``#`` and trim again; lower-case
-    scheme and host (existing ``%XX`` escapes stay as written); when there is no ``?``, turn the first ``&`` that is
-    followed by ``key=`` into ``?``; percent-encode unsafe characters.  The
-    result must have ``scheme://`` and a non-empty host.  Applying it twice
+    Steps, in order: trim white space; cut from the first ``#`` and trim again
+    (``remove_anchor``); lower-case scheme and host (existing ``%XX`` escapes
+    stay as written); when there is no ``?``, turn the first ``&`` that is
+    followed by ``key=`` into ``?`` (``repair_query``); drop query pairs whose
+    value is a 32-digit hash (``remove_hashes``); percent-encode unsafe
+    characters.  A result without ``scheme://`` and a host is invalid; without
+    ``check_valid`` it is kept, trimmed and cut only.  Applying it twice
     changes nothing.
     """
     parts = rf"(?s)^({SCHEME})://([^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)(.*)$"
@@ -109,13 +122,20 @@ def normalize(url: Column | str) -> Column:
     def of_trimmed(u: Column) -> Column:
         sch, user, hst, rest = (F.regexp_extract(u, parts, i) for i in range(1, 5))
         rebuilt = F.concat(F.lower(sch), F.lit("://"), user, bound(hst, lower_keeping_escapes), rest)
-        return F.when((sch != "") & (hst != ""), bound(bound(rebuilt, open_query), percent_encode_unsafe))
+        if repair_query:
+            rebuilt = bound(rebuilt, open_query)
+        if remove_hashes:
+            rebuilt = bound(rebuilt, drop_hash_values)
+        valid = F.when((sch != "") & (hst != ""), bound(rebuilt, percent_encode_unsafe))
+        return valid if check_valid else valid.otherwise(u)
 
     def open_query(u: Column) -> Column:
         return F.when(~u.contains("?"), F.regexp_replace(u, r"(?s)^(.*?)&(?=[^&=]+=)", "$1?")).otherwise(u)
 
-    cut = F.regexp_replace(strip_whitespace(col_(url)), r"(?s)#.*$", "")
-    return bound(strip_whitespace(cut), of_trimmed)
+    trimmed = strip_whitespace(col_(url))
+    if remove_anchor:
+        trimmed = strip_whitespace(F.regexp_replace(trimmed, r"(?s)#.*$", ""))
+    return bound(trimmed, of_trimmed)
 
 
 def archive_domain(url: Column | str) -> Column:

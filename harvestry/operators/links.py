@@ -41,15 +41,20 @@ DEFAULT_URL_RULES = (
 
 # Opt-in rewrite presets (pattern, replacement); none is active by default.
 REWRITE_PRESETS = {
-    "session_ids": (r"(?i)(?<=[?&])(?:jsessionid|phpsessid|sid|sessionid)=[0-9a-z]+&"
-                    r"|[?&](?:jsessionid|phpsessid|sid|sessionid)=[0-9a-z]+(?=#|$)", ""),
-    "default_pages": (r"/(index|default)\.(html?|php|aspx?)$", "/"),
+    "session_ids": (r"(?i)(;?\b_?(l|j|bv_)?(sid|phpsessid|sessionid)=.*?)(\?|&|#|$)", "$4"),
+    "default_pages": (r"/((?i)index|default)\.((?i)js[pf]{1}?[afx]?|cgi|cfm|asp[x]?|[psx]?htm[l]?|php[3456]?)"
+                      r"(\?|&|#|$)", "/$3"),
+    "anchors": (r"#.*?(\?|&|$)", "$1"),
     "empty_query_pair": (r"\?&", "?"),
     "repeated_ampersands": (r"&{2,}", "&"),
-    "trailing_punctuation": (r"[?&]+$", ""),
+    "trailing_punctuation": (r"[\?&\.]$", ""),
+    "query_strings": (r"\?.*$", ""),
     "double_slashes": (r"(?<!:)/{2,}", "/"),
 }
 
+# The presets that, in this order, give every URL of a page the same form; queries stay.
+PAGE_URL_RULES = tuple(rule for name, rule in REWRITE_PRESETS.items() if name != "query_strings")
+
 
 # -- predicates ---------------------------------------------------------------
 
@@ -117,9 +122,12 @@ def filter_depth(links: DataFrame, frontier: DataFrame, max_depth: int = -1) ->
     return with_depth.where(depth_ok(F.col("depth"), max_depth))
 
 
-def normalize_urls(links: DataFrame) -> DataFrame:
-    """Normalized links; ``raw_url`` keeps the original, invalid URLs are dropped."""
-    return (links.withColumn("raw_url", F.col("url")).withColumn("url", U.normalize(F.col("url")))
+def normalize_urls(links: DataFrame, **options: bool) -> DataFrame:
+    """Normalized links; ``raw_url`` keeps the original, invalid URLs are dropped.
+
+    ``options`` are those of :func:`harvestry.functions.urls.normalize`.
+    """
+    return (links.withColumn("raw_url", F.col("url")).withColumn("url", U.normalize(F.col("url"), **options))
             .where(F.col("url").isNotNull()))
 
 

@@ -269,7 +269,7 @@ def test_rewrite_presets_are_opt_in(spark):
     df = links_df(spark, [f"https://shop.example.com/p?sid={sid}&a=1", "https://shop.example.com/index.html"])
     unchanged = {r.url for r in L.rewrite_urls(df).collect()}
     assert unchanged == {f"https://shop.example.com/p?sid={sid}&a=1", "https://shop.example.com/index.html"}
-    rules = (L.REWRITE_PRESETS["session_ids"], L.REWRITE_PRESETS["default_pages"])
+    rules = [L.REWRITE_PRESETS[name] for name in ("session_ids", "default_pages", "empty_query_pair")]
     rewritten = {r.url for r in L.rewrite_urls(df, rules).collect()}
     assert rewritten == {"https://shop.example.com/p?a=1", "https://shop.example.com/"}
 
