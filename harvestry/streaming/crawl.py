@@ -39,7 +39,7 @@ def led_to(captures: DataFrame, frontier: DataFrame) -> DataFrame:
     robots = captures.where(U.path("url") == "/robots.txt")
     named = discover_sitemaps(robots, by=CAPTURE).withColumnRenamed("robots_url", "source_url").drop("status")
     found = links.unionByName(redirect_targets(captures, keep=CAPTURE))
-    return (found.withColumn("is_sitemap", F.lit(None).cast("boolean")).unionByName(entries).unionByName(named))
+    return found.withColumn("is_sitemap", F.lit(None).cast("boolean")).unionByName(entries).unionByName(named)
 
 
 def capture_events(captures: DataFrame, frontier: DataFrame, stage=None) -> DataFrame:
