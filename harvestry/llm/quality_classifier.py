@@ -8,6 +8,9 @@ Sites and sections with few documents lean on the level above.
 from __future__ import annotations
 
 import math
+from collections import Counter
+from functools import cache
+from operator import itemgetter
 
 import regex
 from pyspark.sql import Column, DataFrame
@@ -19,6 +22,9 @@ from harvestry.session import staged
 
 TARGETS = ("low_quality", "toxic")
 WORD = regex.compile(r"[\p{L}\p{N}]+")
+STEM_LETTERS = 5
+STEM = itemgetter(slice(STEM_LETTERS))
+ALL = "*"  # stands for the documents of all sections
 
 
 def mostly_repeated(facts: TextFacts) -> bool:
@@ -26,48 +32,78 @@ def mostly_repeated(facts: TextFacts) -> bool:
 
 
 def features(text: str | None) -> set[str]:
-    """The distinct lower-case words of a whole text, and a mark for each quality rule it breaks."""
+    """The distinct lower-case words of a whole text, its frequent stems, and a mark for each quality rule it breaks.
+
+    A stem is the beginning of a word, written with a star.  It is frequent with
+    two words or more, and one in a hundred.  Rare forms of a word share it.
+    """
     facts = measure(text)
     marks = {f"<{rule.__name__}>" for rule in (mostly_repeated, *RULES) if rule(facts)}
-    return marks | set(WORD.findall((text or "").lower()))
+    words = WORD.findall((text or "").lower())
+    least = max(2, len(words) / 100)
+    return marks.union(words, (f"{stem}*" for stem, n in Counter(map(STEM, words)).items() if n >= least))
+
+
+def _part(n: Column, expected: Column) -> Column:
+    return F.when(n > 0, n * F.log(n / expected)).otherwise(0.0)
 
 
 def learn_weights(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_features: int = 5_000,
-                  min_share: float = 0.01) -> tuple[dict[str, list[float]], dict[str, float]]:
+                  section: str = "lang") -> tuple[dict[tuple[str, str], list[float]], dict[str, float]]:
     """Log-likelihood ratios of telling features, and the share of bad documents, for each target.
 
     Learns from about ``max_rows`` labelled documents, chosen by the hashed
     ``doc_id``; of equal texts it takes one.  It keeps at most ``max_features``
     signs of trouble: features ten times as frequent in bad documents, beyond
-    chance, and in at least a dozen and ``min_share`` of them.  What good documents have
+    chance by a likelihood-ratio test, which also holds for small counts.  Each
+    section is tested on its own and all together, so a small language has signs
+    of its own; the keys are section and feature.  What good documents have
     more of is mostly length, and does not count.
     """
     known = labels.where("quality IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(
         (1 - F.min("quality")).alias("low_quality"), F.max("toxic").alias("toxic"))
     share = min(1.0, max_rows / max(1, known.count()))
     known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    texts = docs.select("doc_id", "text").join(known, "doc_id").dropDuplicates(["text"])
+    named = docs.select("doc_id", "text", F.coalesce(F.col(section).cast("string"), F.lit("")).alias("section"))
+    texts = named.join(known, "doc_id").dropDuplicates(["text"])
     rows = map_texts(texts, lambda: lambda text: (list(features(text)),), "features array<string>",
-                     keep=("doc_id", *TARGETS))
+                     keep=("section", *TARGETS))
     rows = staged(rows, "labelled-features")
     n, *bad = rows.agg(F.count("*"), *[F.coalesce(F.sum(t), F.lit(0)) for t in TARGETS]).first()
-    seen = rows.select(F.explode("features").alias("feature"), *TARGETS).groupBy("feature").agg(
-        F.count("*").alias("n"), *[F.sum(t).alias(t) for t in TARGETS])
-
-    def ratio(target: str, n_bad: int) -> Column:
-        with_bad, with_good = F.col(target) + 0.5, F.col("n") - F.col(target) + 0.5
-        bad_share, good_share = with_bad / (n_bad + 1.0), with_good / (n - n_bad + 1.0)
-        value = F.log(bad_share / good_share)
-        overall = (F.col("n") + 1) / (n + 2.0)
-        chance = F.sqrt(overall * (1 - overall) * (1 / (n_bad + 1.0) + 1 / (n - n_bad + 1.0)))
-        telling = (value > math.log(10)) & (F.col(target) >= max(12.0, min_share * n_bad)) & (bad_share - good_share > 5 * chance)
-        return F.when(telling, value).otherwise(0.0).alias(target)
-
-    weights = seen.select("feature", *[ratio(t, b) for t, b in zip(TARGETS, bad)])
+    level = F.explode(F.array("section", F.lit(ALL))).alias("section")
+    sizes = rows.select(level, *TARGETS).groupBy("section").agg(
+        F.count("*").alias("all_n"), *[F.sum(t).alias(f"all_{t}") for t in TARGETS])
+    of_section = rows.select("section", F.explode("features").alias("feature"), *TARGETS).groupBy(
+        "section", "feature").agg(F.count("*").alias("n"), *[F.sum(t).alias(t) for t in TARGETS])
+    seen = of_section.select(level, "feature", "n", *TARGETS).groupBy("section", "feature").agg(
+        *[F.sum(c).alias(c) for c in ("n", *TARGETS)]).join(F.broadcast(sizes), "section")  # a row for each section
+
+    def ratio(target: str) -> Column:
+        with_it, total, with_bad, n_bad = F.col("n"), F.col("all_n"), F.col(target), F.col(f"all_{target}")
+        with_good, n_good = with_it - with_bad, total - n_bad
+        value = F.log((with_bad + 0.5) / (n_bad + 1.0) / ((with_good + 0.5) / (n_good + 1.0)))
+        without = total - with_it
+        surprise = 2 * (_part(with_bad, with_it * n_bad / total) + _part(with_good, with_it * n_good / total)
+                        + _part(n_bad - with_bad, without * n_bad / total)
+                        + _part(n_good - with_good, without * n_good / total))
+        return F.when((value > math.log(10)) & (surprise > 20), value).otherwise(0.0).alias(target)
+
+    weights = seen.select("section", "feature", *[ratio(t) for t in TARGETS])
     strength = F.greatest(*TARGETS)
-    top = weights.where(strength > 0).orderBy(strength.desc(), "feature").limit(max_features)
+    top = weights.where(strength > 0).orderBy(strength.desc(), "section", "feature").limit(max_features)
     rates = {t: (b + 0.5) / (n + 1.0) for t, b in zip(TARGETS, bad)}
-    return {r.feature: [r[t] for t in TARGETS] for r in top.collect()}, rates
+    return {(r.section, r.feature): [r[t] for t in TARGETS] for r in top.collect()}, rates
+
+
+def section_weights(weights: dict[tuple[str, str], list[float]], section: str) -> dict[str, list[float]]:
+    """The weights for texts of one section: its own, and for other features those of all sections.
+
+    A word counts only where its stem does not, or one sign would count twice.
+    """
+    found = {f: w for level in (ALL, section) for (of, f), w in weights.items() if of == level}
+    none = [0.0] * len(TARGETS)
+    return {f: w if f.endswith(("*", ">")) else [0.0 if of_stem else own for own, of_stem in zip(
+        w, found.get(f"{STEM(f)}*", none))] for f, w in found.items()}
 
 
 def _logit(p: Column) -> Column:
@@ -93,7 +129,7 @@ def _strength(groups: DataFrame, target: str) -> float:
     return min(1e4, max(1.0, chance / max(spread - chance * noise, 1e-9) - 1))
 
 
-def classify(docs: DataFrame, weights: dict[str, list[float]], rates: dict[str, float],
+def classify(docs: DataFrame, weights: dict[tuple[str, str], list[float]], rates: dict[str, float],
              site: str = "source", section: str = "lang") -> DataFrame:
     """Judge each document: ``doc_id, p_low_quality, p_toxic, kept``.
 
@@ -104,15 +140,19 @@ def classify(docs: DataFrame, weights: dict[str, list[float]], rates: dict[str,
     their own, and a null text counts as empty.
     """
     def make():
-        def of_text(text):
-            found = [weights[f] for f in features(text) if f in weights]
+        weights_of = cache(lambda name: section_weights(weights, name))
+
+        def of_text(row):
+            known = weights_of(row["section"])
+            found = [known[f] for f in features(row["text"]) if f in known]
             return tuple(float(sum(w[i] for w in found)) for i in range(len(TARGETS)))
 
         return of_text
 
     named = docs.select("doc_id", "text", F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
                         F.coalesce(F.col(section).cast("string"), F.lit("")).alias("section"))
-    evidence = staged(map_texts(named, make, ", ".join(f"{t} double" for t in TARGETS),
+    named = named.withColumn("found", F.struct("text", "section"))
+    evidence = staged(map_texts(named, make, ", ".join(f"{t} double" for t in TARGETS), column="found",
                                 keep=("doc_id", "site", "section")), "evidence")
     soft = [_sigmoid(F.col(t) + math.log(r / (1 - r))).alias(t) for t, r in rates.items()]
     sections = staged(evidence.select("site", "section", *soft).groupBy("site", "section").agg(
