@@ -24,9 +24,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates, and one of the rows that repeat it."""
     others = simhash.near_duplicates(docs, shingle_words=4, radius=4).where("doc_id != component_id")
-    return docs.join(others.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    first = docs.join(others.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    # Written first, so that their size is known and texts are not shuffled for a few ids.
+    repeated = staged(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    once = first.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    return once.union(first.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ def marked_runs(docs: DataFrame, values_of: Callable[[str | None], np.ndarray],
     are done.  Runs with equal content repeat as a whole: all of them, or all
     but the earliest with ``keep_first``.  Where one key has several contents
     the runs may still share some windows; the earliest run of each content is
-    marked ``compare``.
+    marked ``compare``.  With ``keep_first``, rows that repeat a ``doc_id`` with
+    its text are one document, and their runs at one place are equally early.
 
     Rows of one key are streamed in order and never held together in memory.
     """
@@ -41,9 +42,10 @@ def marked_runs(docs: DataFrame, values_of: Callable[[str | None], np.ndarray],
     of_key = Window.partitionBy("key")
     in_order = Window.partitionBy("key", "content").orderBy("doc_id", "start")
     ranked = (runs.withColumn("rank", F.row_number().over(in_order))
+              .withColumn("place", F.dense_rank().over(in_order))
               .withColumn("last", F.max("rank").over(Window.partitionBy("key", "content")))
               .withColumn("rows", F.count("*").over(of_key)).where("rows > 1"))
-    repeated = F.col("rank") > 1 if keep_first else F.col("last") > 1
+    repeated = F.col("place") > 1 if keep_first else F.col("last") > 1
     mixed = F.col("rows") > F.col("last")
     return staged(ranked.select("doc_id", "start", "windows", "key", repeated.alias("repeated"),
                                 ((F.col("rank") == 1) & mixed).alias("compare")), "marked-runs")
