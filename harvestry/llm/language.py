@@ -16,6 +16,7 @@ from harvestry.llm.common import map_texts
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
 SHORT_BYTES = 400
+PIECE_BYTES = 64 * 1024  # what a dictionary saves is bounded, so each piece of a long text gets it anew
 
 
 def learn_dictionaries(df: DataFrame, texts_per_language: int = 128,
@@ -54,7 +55,7 @@ def identify_language(df: DataFrame, dictionaries: dict[str, bytes], min_margin:
     """Name the language of each whole text: the ``keep`` columns, ``lang_pred, score, accepted``.
 
     ``score`` is the share of bytes that the best dictionary saves against the
-    second best, from 0 to 1.  A text is ``accepted`` when the score reaches
+    second best, from 0 to 1, whatever the length of the text.  A text is ``accepted`` when the score reaches
     ``min_margin``.  Null texts and texts without a letter are ``und``, with
     score 0, and never accepted; so are all texts when no language was learned.
     """
@@ -66,7 +67,9 @@ def identify_language(df: DataFrame, dictionaries: dict[str, bytes], min_margin:
             if not text or not dictionaries or not LETTER.search(text):
                 return UNKNOWN, 0.0, False
             data = text.lower().encode()
-            sizes = sorted((len(c.compress(data)), lang) for lang, c in (short if len(data) < SHORT_BYTES else usual))
+            pieces = [data[i:i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]
+            sizes = sorted((sum(len(c.compress(piece)) for piece in pieces), lang)
+                           for lang, c in (short if len(data) < SHORT_BYTES else usual))
             score = 1.0 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
             return sizes[0][1], score, score >= min_margin
 

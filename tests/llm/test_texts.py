@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 from collections import Counter
 from functools import cache
 
@@ -90,6 +91,17 @@ def test_language_without_letters_or_labels(spark):
         assert [r.lang_pred for r in got] == ["und", "und", "und", last]
 
 
+def test_language_of_a_very_long_text(spark):
+    rng = random.Random(5)
+    words = {lang: ["".join(rng.choices(letters, k=rng.randint(3, 9))) for _ in range(2000)]
+             for lang, letters in (("aa", "aeiorstnl"), ("bb", "aeioukmpd"))}
+    text = lambda lang, n: " ".join(rng.choices(words[lang], k=n))
+    dictionaries = {lang: text(lang, 15_000).encode() for lang in words}
+    docs = spark.createDataFrame([(1, text("aa", 2_000)), (2, text("aa", 1_500_000))], "doc_id long, text string")
+    got = language.identify_language(docs, dictionaries).collect()
+    assert [(r.lang_pred, r.accepted) for r in got] == [("aa", True)] * 2
+
+
 PAGE = """<html><head><title>No</title></head><body class="has-sidebar"><header>Site name</header>
 <nav><a href="/">Home</a></nav><div class="cookie-notice">We use cookies to serve you better every day.</div>
 <article><header><h1>A  title</h1></header><p>First &amp; long enough
