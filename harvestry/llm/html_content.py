@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame
 
 from harvestry.llm.common import map_texts
 
-# Elements without visible text, comments, then tags; quotes count only after "=".
+# Comments, then tags; quotes count only after "=".
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|math|iframe|object|canvas|audio|video|textarea|select|button|head)"
-    r"(?=[\s/>])[^>]*+>.*?(?:</\1\s*+>|\Z)"
     r"|<(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>"
     r"|<[!?/][^>]*+>", re.S | re.I)
+# Elements without text of the page, and their end tags.  Without one, only a few run to the end of the page.
+UNSEEN = {tag: re.compile(rf"</{tag}\s*+>", re.I) for tag in (
+    "script style noscript template svg math iframe object canvas audio video textarea select button title".split())}
+RUN_ON = frozenset(["script", "style", "textarea"])
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead "
@@ -97,31 +99,40 @@ def blocks_of(html: str) -> list[Block]:
                 if top == tag:
                     break
 
-    at = 0
-    for m in MARKUP.finditer(html):
+    at, endless = 0, set()
+    while m := MARKUP.search(html, at):
         if m.start() > at:
             parts.append(html[at:m.start()])
             links += in_link * (m.start() - at)
         at = m.end()
-        tag = m[3] and m[3].lower()
+        tag = m[2] and m[2].lower()
         if not tag:
             continue
-        if tag == "br":
+        if tag in UNSEEN:
+            if m[1] or tag in endless or tag in ("svg", "math") and m[3].endswith("/"):
+                continue
+            if end := UNSEEN[tag].search(html, at):
+                at = end.end()
+            elif tag in RUN_ON:
+                at = len(html)
+            else:
+                endless.add(tag)
+        elif tag == "br":
             parts.append(" ")
         elif tag == "a":
-            in_link = not m[2]
+            in_link = not m[1]
         elif tag in BLOCKS:
             close_block()
             in_link = False
-            if m[2]:
+            if m[1]:
                 close(tag)
             elif tag not in EMPTY:
                 if stack[-1][0] == "p" or stack[-1][0] == tag == "li":
                     close(stack[-1][0])
                 n_elements += 1
-                stack.append((tag, n_elements, region(tag, m[4], stack[-1][2])))
+                stack.append((tag, n_elements, region(tag, m[3], stack[-1][2])))
                 open_tags[tag] += 1
-            heading = not m[2] and tag in ("h1", "h2", "h3")
+            heading = not m[1] and tag in ("h1", "h2", "h3")
     parts.append(html[at:])
     close_block()
     return found

@@ -117,6 +117,14 @@ def test_main_text_of_a_page(spark):
     assert got[1].n_chars == len(got[1].text) and got[2].text == got[3].text == ""
 
 
+def test_elements_without_end_tag_keep_the_page():
+    text = "A sentence that is long enough to be the text of a page."
+    for before in ("<head><title>No</title><meta charset=utf-8><body>", "<head><script>'<p>'</script>", "<svg width=1 />",
+                   '<svg viewBox="0 0 1 1"/>', "<math/>", "<video src=a>", "<svg><title>No</title></svg>"):
+        assert main_text(f"<html>{before}<p>{text}</p><svg></svg>") == text
+    assert main_text(f"<p>{text}</p><script>var a = 1;<p>{text}</p>") == text
+
+
 def test_broken_markup_gives_text():
     assert main_text("<p>" * 3000 + "A sentence that is long enough.") == "A sentence that is long enough."
     for html in ("<", "<!--", "<script>x", "<a href='", "</p></p>", "&#xD800;"):
