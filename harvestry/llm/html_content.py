@@ -33,8 +33,9 @@ BLOCKS = frozenset(
 EMPTY = frozenset(["hr"])
 CONTENT_TAGS = frozenset(["article", "main"])
 BOILERPLATE_TAGS = frozenset(["nav", "footer", "aside", "form", "menu", "dialog"])
-NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]++)))?+""")
+NAMING = ("class", "id", "role", "itemprop")
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts adsense sponsor sponsored promo promotion banner sidebar aside "
     "nav navbar navigation menu breadcrumb breadcrumbs footer cookie cookies consent gdpr notice notification alert "
@@ -44,7 +45,7 @@ BOILERPLATE_NAMES = frozenset(
 CONTENT_NAMES = frozenset("article articlebody content maincontent main post entry story text body".split())
 STATE_PREFIXES = ("has-", "with-", "no-", "is-")
 
-SURE = 20.0  # outweighs every tie of a block
+SURE = 20.0  # half of it outweighs every tie of a block
 
 
 @dataclass
@@ -59,15 +60,23 @@ class Block:
 
 
 def region(tag: str, attributes: str, outer: float) -> float:
-    """Evidence that an element gives all text inside it, from its tag, its names and what it lies in."""
-    names = [n.lower() for m in NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").split()]
+    """Evidence that an element gives all text inside it, from its tag, its names and what it lies in.
+
+    Names alone can mislead, as a page with a sidebar may be named after it: an
+    article within such an element is judged afresh.
+    """
+    values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)} if attributes else {}
+    if ("hidden" in values or values.get("aria-hidden", "").lower() == "true"
+            or NOT_SHOWN.search(values.get("style", ""))):
+        return -SURE
+    names = [n.lower() for key in NAMING for n in values.get(key, "").split()]
     words = {w for n in names if not n.startswith(STATE_PREFIXES) for w in re.split(r"[^a-z]+", n)}
-    if words & BOILERPLATE_NAMES and tag not in ("body", "html") or attributes and HIDDEN.search(attributes):
+    if tag in BOILERPLATE_TAGS and tag != "form":
         return -SURE
-    if tag in BOILERPLATE_TAGS:
-        return -SURE / 2 if tag == "form" else -SURE
+    if tag == "form" or words & BOILERPLATE_NAMES and tag not in ("body", "html"):
+        return min(outer, -SURE / 2)
     if tag == "header" or "header" in words or "masthead" in words:
-        return outer if outer > 0 else -SURE / 2  # the header of an article holds its title
+        return outer if outer > 0 else min(outer, -SURE / 2)  # the header of an article holds its title
     if outer > -SURE and (tag in CONTENT_TAGS or "articlebody" in words):
         return 4.0
     return max(outer, 1.0) if outer >= 0 and words & CONTENT_NAMES else outer

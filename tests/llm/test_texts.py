@@ -125,6 +125,16 @@ def test_elements_without_end_tag_keep_the_page():
     assert main_text(f"<p>{text}</p><script>var a = 1;<p>{text}</p>") == text
 
 
+def test_articles_in_elements_with_misleading_attributes():
+    text = "A sentence that is long enough to be the text of a page."
+    for wrapper in ('class="site right-sidebar"', 'class="elementor-widget-container"', 'class="flex hidden md:block"'):
+        assert main_text(f"<div {wrapper}><article><p>{text}</p></article></div>") == text
+    assert main_text(f'<article data-title="The hidden cost"><p>{text}</p></article>') == text
+    for wrapper in ("div hidden", 'div style="display: none"', "div aria-hidden=true", "nav", 'div class="sidebar"'):
+        inner = f"<p>{text}</p>" if "sidebar" in wrapper else f"<article><p>{text}</p></article>"
+        assert main_text(f"<{wrapper}>{inner}</{wrapper.split()[0]}>") == ""
+
+
 def test_broken_markup_gives_text():
     assert main_text("<p>" * 3000 + "A sentence that is long enough.") == "A sentence that is long enough."
     for html in ("<", "<!--", "<script>x", "<a href='", "</p></p>", "&#xD800;"):
