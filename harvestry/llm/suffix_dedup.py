@@ -1,11 +1,10 @@
-"""Remove long byte strings that occurred before, by merging sorted shards of text.
-
-A Burrows-Wheeler transform orders suffixes by what follows and stores what
-comes before.  Two shards are merged without sorting their suffixes again: the
-interleaving starts arbitrary and each round refines it by one symbol in front,
-keeping the order of the round before.  Symbols are 25 bytes long here, so four
-rounds order the suffixes by 100 bytes.  Neighbours that agree on all symbols
-have a common prefix of the full length.
+"""Remove long byte strings that occurred before, by hashed runs and sorted suffixes.
+
+Runs of text that repeat as a whole are grouped by a hash of their content.
+Where runs share only a part, their suffixes are sorted together, from the last
+symbol to the first.  Symbols are 25 bytes long, so four rounds order the
+suffixes by 100 bytes.  Neighbours that agree on all symbols have a common
+prefix of the full length.
 """
 
 from __future__ import annotations
