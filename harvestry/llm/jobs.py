@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestry.llm import (byte_bpe, decontaminate, html_content, language, quality_classifier,
-                           quality_rules, simhash, substring_dedup, suffix_dedup, token_counts)
+                           quality_rules, simhash, substring_dedup, suffix_dedup, token_counts, vector_codes)
+from harvestry.session import staged
 from harvestry.sources.tables import read_table
 
 
@@ -79,3 +80,15 @@ def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remove_repeated_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove 35-word sequences that occur more than once from every document."""
     return substring_dedup.removal_digests(read_table(spark, tables_dir, "documents"), window=35)
+
+
+def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Give every embedding a code of 16 bytes, with the error of the code and of its label."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    books = vector_codes.learn_codebooks(vectors, parts=16, entries=64, rounds=2)
+    # Written once, as the sums per label and the rows both need the codes.
+    coded = staged(vector_codes.encode_vectors(vectors, books, keep=("vec_id", "label")), "vector-codes")
+    labels = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of_label")), "left").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"))
