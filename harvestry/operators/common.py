@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from harvestry.session import staged
+
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -47,6 +49,24 @@ def global_top_n(df: DataFrame, order: list[Column], n: int, rank_col: str = "ra
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
+def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
+    """Number all rows of a table from 1 under ``order``, without one task holding them all.
+
+    Rows are sorted into range partitions and written.  A row's number is its
+    place in its partition plus the sizes of the partitions before, of which
+    there is one row each.  Rows that tie keep the numbers they were written with.
+    """
+    spread = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The id holds the partition above bit 33 and the row's place in it below.
+    placed = staged(spread.withColumn("_place", F.monotonically_increasing_id()), "ranked")
+    part = F.shiftright("_place", 33)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
+    before = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_before"))
+    place = F.col("_place").bitwiseAND((1 << 33) - 1)
+    return (placed.withColumn("_part", part).join(before, "_part")
+            .withColumn(rank_col, F.col("_before") + place + 1).drop("_place", "_part", "_before"))
+
+
 def first_meta(metadata: Column | str, key: str) -> Column:
     """First value of a multi-valued metadata key, NULL when absent."""
     m = F.col(metadata) if isinstance(metadata, str) else metadata
