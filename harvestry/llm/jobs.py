@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestry.llm import (byte_bpe, decontaminate, html_content, language, quality_classifier,
+from harvestry.llm import (byte_bpe, decontaminate, html_content, importance, language, quality_classifier,
                            quality_rules, simhash, substring_dedup, suffix_dedup, token_counts, vector_codes)
 from harvestry.session import staged
 from harvestry.sources.tables import read_table
@@ -92,3 +92,9 @@ def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coded.join(labels, F.col("label").eqNullSafe(F.col("of_label")), "left").select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
         F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"))
+
+
+def resample_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw the twentieth of all documents that looks most like the benchmark texts."""
+    docs = read_table(spark, tables_dir, "documents")
+    return importance.resample(docs, importance.learn_gains(docs, read_table(spark, tables_dir, "benchmark")))
