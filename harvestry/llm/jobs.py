@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestry.llm import (byte_bpe, decontaminate, html_content, importance, language, quality_classifier,
-                           quality_rules, simhash, substring_dedup, suffix_dedup, token_counts, vector_codes)
-from harvestry.session import staged
+                           quality_rules, simhash, substring_dedup, suffix_dedup, token_counts, token_files,
+                           vector_codes)
+from harvestry.session import run_dir, staged
 from harvestry.sources.tables import read_table
 
 
@@ -98,3 +99,12 @@ def resample_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Draw the twentieth of all documents that looks most like the benchmark texts."""
     docs = read_table(spark, tables_dir, "documents")
     return importance.resample(docs, importance.learn_gains(docs, read_table(spark, tables_dir, "benchmark")))
+
+
+def store_token_ids(spark: SparkSession, tables_dir: str, folder: str | None = None, end_id: int = 2) -> DataFrame:
+    """Write the token ids of every document to files and return what a reader finds there."""
+    docs = read_table(spark, tables_dir, "documents")
+    folder = folder or run_dir(spark, "token-ids")
+    token_files.write_token_files(docs, tokenizer_file("byte_bpe_50k.json"), folder, end_id)
+    return token_files.read_token_ids(docs, folder).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
