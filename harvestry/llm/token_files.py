@@ -4,8 +4,9 @@ A folder of token files holds one pair of files per shard and a ``manifest``
 table with one row per shard:
 
 ``<name>.ids``
-    the ids of the shard's documents as little-endian unsigned 32-bit integers,
-    one document after the other in ascending id order, and nothing else;
+    the token ids of the shard's documents as little-endian unsigned integers of
+    two bytes, or four where the vocabulary needs them, one document after the
+    other in ascending id order, and nothing else;
 ``<name>.index``
     a NumPy archive with a minimal perfect hash of the document ids, and for
     each of its numbers a fingerprint, the document's first id and its length.
@@ -22,7 +23,7 @@ import io
 import re
 import uuid
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import count
 
 import numpy as np
@@ -33,28 +34,72 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
+from tokenizers import Tokenizer
 
 from harvestry.llm.common import model_file
-from harvestry.llm.token_counts import CACHED_PIECES, PieceCounter, PieceCounts
+from harvestry.llm.token_counts import CACHED_PIECES, PieceCounter, byte_alphabet
 from harvestry.session import local_path
 
-MANIFEST = "shard int, name string, n_docs long, n_ids long, last_key long"
+MANIFEST = "shard int, name string, n_docs long, n_ids long, id_bytes int, last_key long"
 LEAST = -(1 << 63)      # the key of documents without an id
+LONGEST_WORD = 64       # longer words are not remembered
+WIDE_BLANK = re.compile(r"^ |\s | \s| $")
 READ_BYTES = 16 << 20   # read and passed on at once, but for longer documents
 
 
-class PieceIds(PieceCounts):
-    """Token ids of each split piece as stored in the file, asked from the tokenizer once."""
+class PieceIds(dict):
+    """Token ids of each split piece as the files store them, asked from the tokenizer once."""
+
+    def __init__(self, tokenizer: Tokenizer, id_bytes: int):
+        self.typecode = {2: "H", 4: "I"}[id_bytes]
+        self.tokenize, self.alphabet = tokenizer.model.tokenize, byte_alphabet()
+        self.special = {t.content: self.stored([i]) for i, t in tokenizer.get_added_tokens_decoder().items()}
+        super().__init__(self.special)
+
+    def stored(self, ids: list[int]) -> bytes:
+        return array(self.typecode, ids).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= CACHED_PIECES:
             self.clear()
-        if piece in self.added:
-            ids = [self.added[piece]]
+            self.update(self.special)
+        if piece.isascii() and piece[1:].isalpha() and piece[0] == " ":
+            written = self.alphabet[0x20] + piece[1:]
         else:
-            ids = [t.id for t in self.tokenize(piece.encode().decode("latin-1").translate(self.alphabet))]
-        stored = self[piece] = np.array(ids, "<u4").tobytes()
-        return stored
+            written = piece.encode().decode("latin-1").translate(self.alphabet)
+        ids = self[piece] = self.stored([t.id for t in self.tokenize(written)])
+        return ids
+
+
+class StoredIds(dict):
+    """Encodes texts to token ids as the files store them.
+
+    A single space between two other characters always starts a new piece, so
+    most texts are cut there, and the ids of each word with the space before it
+    are remembered.
+    """
+
+    def __init__(self, tokenizer: bytes, id_bytes: int):
+        super().__init__()
+        self.counter = PieceCounter(tokenizer)
+        self.of_piece = PieceIds(self.counter.tokenizer, id_bytes).__getitem__
+
+    def encode_pieces(self, text: str) -> bytes:
+        return b"".join(map(self.of_piece, self.counter.pieces(text)))
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.of_piece(" " + word) if word.isalpha() else self.encode_pieces(" " + word)
+        if len(word) <= LONGEST_WORD:
+            if len(self) >= CACHED_PIECES:
+                self.clear()
+            self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        if WIDE_BLANK.search(text):
+            return self.encode_pieces(text)
+        first, *others = text.split(" ")
+        return self.encode_pieces(first) + b"".join(map(self.__getitem__, others))
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -184,7 +229,9 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     spark = docs.sparkSession
     data = model_file(docs, tokenizer_path)
     system, root = folder_of(folder)
-    end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
+    ids_needed = max(Tokenizer.from_file(tokenizer_path).get_vocab_size(), (end_id or 0) + 1)
+    id_bytes = 2 if ids_needed <= 1 << 16 else 4
+    end = b"" if end_id is None else end_id.to_bytes(id_bytes, "little")
     fields = to_arrow_schema(_parse_datatype_string(MANIFEST))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,9 +239,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
         files.create_dir(root, recursive=True)
         shard = TaskContext.get().partitionId()
         name = f"{shard:06d}-{uuid.uuid4().hex}"
-        counter = PieceCounter(data.value)
-        special = {t.content: i for i, t in counter.tokenizer.get_added_tokens_decoder().items()}
-        stored = PieceIds(counter.tokenizer, special).__getitem__
+        encode = StoredIds(data.value, id_bytes).encode
         keys, copies, sizes, copy_numbers = array("q"), array("q"), array("q"), CopyNumbers()
         with files.open_output_stream(f"{root}/{name}.ids", buffer_size=1 << 20) as out:
             for batch in batches:
@@ -203,14 +248,14 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
                     keys.frombytes(new.tobytes())
                     copies.frombytes(copy_numbers.of(new).tobytes())
                 for text in batch.column(1):
-                    ids = b"".join(map(stored, counter.pieces(text.as_py() or ""))) + end
-                    sizes.append(len(ids) // 4)
+                    ids = encode(text.as_py() or "") + end
+                    sizes.append(len(ids) // id_bytes)
                     out.write(ids)
         if keys:
             index = ShardIndex.build(*(np.frombuffer(a, np.int64) for a in (keys, copies, sizes)))
             with files.open_output_stream(f"{root}/{name}.index") as out:
                 out.write(index.dump())
-            row = dict(shard=shard, name=name, n_docs=len(keys), n_ids=sum(sizes), last_key=keys[-1])
+            row = dict(shard=shard, name=name, n_docs=len(keys), n_ids=sum(sizes), id_bytes=id_bytes, last_key=keys[-1])
             yield pa.RecordBatch.from_pylist([row], fields)
 
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LEAST)).alias("key"), "text")
@@ -226,7 +271,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def read_token_ids(wanted: DataFrame, folder: str) -> DataFrame:
     """Look up documents in token files: ``doc_id, start, ids`` for each row of ``wanted``.
 
-    ``ids`` holds the stored bytes, four per id, and ``start`` the number of ids
+    ``ids`` holds little-endian unsigned 32-bit integers, and ``start`` the number of ids
     of all documents before.  Both are null for documents that the files do not
     hold.  An id asked for several times gives its first, second and further
     documents.
@@ -236,7 +281,7 @@ def read_token_ids(wanted: DataFrame, folder: str) -> DataFrame:
     shards = read_manifest(wanted.sparkSession, folder).orderBy("shard").collect()
     last_keys = np.array([s.last_key for s in shards], np.int64)
     bases = np.cumsum([0] + [s.n_ids for s in shards])
-    names = [s.name for s in shards]
+    names, widths = [s.name for s in shards], [s.id_bytes for s in shards]
     out = StructType(wanted.select("doc_id").schema.fields + _parse_datatype_string("start long, ids binary").fields)
     fields = to_arrow_schema(out)
 
@@ -246,6 +291,7 @@ def read_token_ids(wanted: DataFrame, folder: str) -> DataFrame:
             yield len(keys), [None] * len(keys), [None] * len(keys)
             return
         starts, sizes = index.find(keys, copies)
+        width = widths[shard]
         with files.open_input_file(f"{root}/{names[shard]}.ids") as ids:
             part = np.cumsum(sizes) * 4 // READ_BYTES
             for rows in np.split(np.arange(len(keys)), np.flatnonzero(np.diff(part)) + 1):
@@ -253,8 +299,14 @@ def read_token_ids(wanted: DataFrame, folder: str) -> DataFrame:
                 low = int(starts[rows][here].min(initial=1 << 62))
                 high = int((starts + sizes)[rows][here].max(initial=0))
                 # Neighbours are read together; single documents of a large file one by one.
-                block = ids.read_at(4 * (high - low), 4 * low) if here.any() and high - low <= 2 * sizes[rows].sum() else None
-                cut = lambda a, n: block[4 * (a - low):4 * (a - low + n)] if block is not None else ids.read_at(4 * n, 4 * a)
+                together = here.any() and high - low <= 2 * sizes[rows].sum()
+                block = ids.read_at(width * (high - low), width * low) if together else b""
+
+                def cut(start: int, n: int) -> bytes:
+                    at = width * (start - low)
+                    stored = block[at:at + width * n] if together else ids.read_at(width * n, width * start)
+                    return stored if width == 4 else np.frombuffer(stored, "<u2").astype("<u4").tobytes()
+
                 found = list(zip(starts[rows].tolist(), sizes[rows].tolist()))
                 yield (len(rows), [int(bases[shard]) + a if a >= 0 else None for a, _ in found],
                        [cut(a, n) if a >= 0 else None for a, n in found])

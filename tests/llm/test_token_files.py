@@ -44,7 +44,7 @@ def test_files_hold_what_the_library_gives(spark, docs, rows, tmp_path):
         expected.append((i, len(stored), np.array(ids, "<u4").tobytes()))
         stored += ids
     files = [f"{tmp_path}/ids/{r.name}.ids" for r in manifest.orderBy("shard").collect()]
-    assert np.concatenate([np.fromfile(f, "<u4") for f in files]).tolist() == stored
+    assert np.concatenate([np.fromfile(f, "<u2") for f in files]).tolist() == stored
     order = lambda rows: sorted(rows, key=lambda r: r[1])
     found = token_files.read_token_ids(everything, f"{tmp_path}/ids").collect()
     assert order((r.doc_id, r.start, bytes(r.ids)) for r in found) == expected
