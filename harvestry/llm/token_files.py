@@ -43,7 +43,6 @@ from harvestry.session import local_path
 MANIFEST = "shard int, name string, n_docs long, n_ids long, id_bytes int, last_key long"
 LEAST = -(1 << 63)      # the key of documents without an id
 LONGEST_WORD = 64       # longer words are not remembered
-WIDE_BLANK = re.compile(r"^ |\s | \s| $")
 READ_BYTES = 16 << 20   # read and passed on at once, but for longer documents
 
 
@@ -71,6 +70,10 @@ class PieceIds(dict):
         return ids
 
 
+class WideBlank(Exception):
+    """A space lies next to other white space, so it need not start a piece."""
+
+
 class StoredIds(dict):
     """Encodes texts to token ids as the files store them.
 
@@ -88,6 +91,8 @@ class StoredIds(dict):
         return b"".join(map(self.of_piece, self.counter.pieces(text)))
 
     def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise WideBlank
         ids = self.of_piece(" " + word) if word.isalpha() else self.encode_pieces(" " + word)
         if len(word) <= LONGEST_WORD:
             if len(self) >= CACHED_PIECES:
@@ -96,10 +101,13 @@ class StoredIds(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        if WIDE_BLANK.search(text):
-            return self.encode_pieces(text)
         first, *others = text.split(" ")
-        return self.encode_pieces(first) + b"".join(map(self.__getitem__, others))
+        if first[-1:].isspace():
+            return self.encode_pieces(text)
+        try:
+            return self.encode_pieces(first) + b"".join(map(self.__getitem__, others))
+        except WideBlank:
+            return self.encode_pieces(text)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

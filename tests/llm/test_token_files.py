@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import cache
 
 import numpy as np
 from hypothesis import given, settings
@@ -15,6 +16,17 @@ from harvestry.llm.token_files import CopyNumbers, ShardIndex
 JSON = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+@cache
+def library() -> Tokenizer:
+    return Tokenizer.from_file(JSON)
+
+
+@cache
+def encoder() -> token_files.StoredIds:
+    with open(JSON, "rb") as f:
+        return token_files.StoredIds(f.read(), 2)
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.integers(-2 ** 63, 2 ** 63 - 1) | st.integers(0, 20), max_size=300), st.integers(1, 50))
 def test_index_finds_every_document_and_no_other(keys, batch):
@@ -31,8 +43,16 @@ def test_index_finds_every_document_and_no_other(keys, batch):
     assert (starts == -1).all()
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from(["a", "the", "\n", " ", " ", "  ", "é", "\x1c", "\xa0", "中文", "՘", "😀", "1", "'s", "!",
+                                 "<|endoftext|>"]), max_size=12))
+def test_words_encode_as_in_the_whole_text(parts):
+    text = "".join(parts)
+    expected = library().encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(encoder().encode(text), "<u2").tolist() == expected
+
+
 def test_files_hold_what_the_library_gives(spark, docs, rows, tmp_path):
-    library = Tokenizer.from_file(JSON)
     again = [(7, "second text of seven"), (None, "no id"), (None, None), (-5, "x" * 200)]
     more = spark.createDataFrame(again, "doc_id long, text string")
     everything = docs.unionByName(more, allowMissingColumns=True).repartition(4)
@@ -40,7 +60,7 @@ def test_files_hold_what_the_library_gives(spark, docs, rows, tmp_path):
     least = -2 ** 63
     expected, stored = [], []
     for i, text in sorted([*rows, *again], key=lambda r: (r[0] if r[0] is not None else least, r[1] is not None, (r[1] or "").encode())):
-        ids = library.encode(text or "", add_special_tokens=False).ids + [2]
+        ids = library().encode(text or "", add_special_tokens=False).ids + [2]
         expected.append((i, len(stored), np.array(ids, "<u4").tobytes()))
         stored += ids
     files = [f"{tmp_path}/ids/{r.name}.ids" for r in manifest.orderBy("shard").collect()]
