@@ -24,8 +24,16 @@ def latest_per_key(df: DataFrame, key: str | list[str], order: list[Column]) ->
 
 
 def current_captures(responses: DataFrame) -> DataFrame:
-    """The current capture of each URL: latest ``fetched_at``, then highest ``capture_id``."""
-    return latest_per_key(responses, "url", [F.col("fetched_at").desc(), F.col("capture_id").desc()])
+    """The current capture of each URL: latest ``fetched_at``, then highest ``capture_id``.
+
+    The choice reads ids and times only.  Outdated captures are few; their ids
+    are written first, so that the planner knows their size and leaves them out
+    where the bodies are read instead of sorting bodies by URL.
+    """
+    newest = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("capture_id").desc())
+    outdated = (responses.select("url", "fetched_at", "capture_id").withColumn("_rank", F.rank().over(newest))
+                .where("_rank > 1").select("capture_id"))
+    return responses.join(staged(outdated, "outdated-captures"), "capture_id", "left_anti").select(*responses.columns)
 
 
 def top_n(df: DataFrame, partition: list[str], order: list[Column], n: int | None,
@@ -85,12 +93,14 @@ def utc_day(ts: Column | str) -> Column:
 
 def as_timestamp(value) -> Column:
     """A literal instant from a datetime or ISO-8601 text; naive values are UTC."""
-    if isinstance(value, Column):
-        return value
+    return value if isinstance(value, Column) else F.timestamp_micros(F.lit(epoch_micros(value)))
+
+
+def epoch_micros(value) -> int:
+    """Microseconds since 1970 of a datetime or ISO-8601 text; naive values are UTC."""
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value.replace("Z", "+00:00"))
     if value.tzinfo is None:
         value = value.replace(tzinfo=dt.timezone.utc)
     delta = value - EPOCH
-    micros = (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
-    return F.timestamp_micros(F.lit(micros))
+    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds

@@ -112,8 +112,8 @@ def persist_metadata(events: DataFrame, keep: tuple[str, ...] = PERSISTED_KEYS)
 
 
 def revisit_minutes(status: Column, metadata: Column, default: int = -1, fetch_error: int = 120,
-                    error: int = -1, overrides=()) -> Column:
-    """Minutes until the next fetch by status; ``-1`` means never.
+                    error: int = -1, overrides=(), fetched: int | None = None) -> Column:
+    """Minutes until the next fetch by status; ``-1`` means never.  ``fetched`` is ``default`` if not given.
 
     ``overrides`` are ``(key, value, status or None, minutes)``; one applies
     when the first metadata value of ``key`` equals ``value``.  Status-specific
@@ -122,6 +122,7 @@ def revisit_minutes(status: Column, metadata: Column, default: int = -1, fetch_e
     """
     base = (F.when(status == FETCH_ERROR, F.lit(fetch_error))
             .when(status == ERROR, F.lit(error))
+            .when(status == FETCHED, F.lit(default if fetched is None else fetched))
             .otherwise(F.lit(default)))
     ordered = [o for o in overrides if o[2] is not None] + [o for o in overrides if o[2] is None]
     chosen = None
@@ -187,14 +188,15 @@ _EMPTY_META = "map<string,array<string>>"
 
 def merge_status(frontier: DataFrame, events: DataFrame, max_errors: int = 3, fetch_error: int = 120,
                  default: int = -1, error: int = -1, overrides=(),
-                 keep_keys: tuple[str, ...] = PERSISTED_KEYS) -> DataFrame:
+                 keep_keys: tuple[str, ...] = PERSISTED_KEYS, now=None, fetched: int | None = None) -> DataFrame:
     """Fold status events into the frontier: one current row per URL.
 
     Returns the frontier columns plus ``metadata``.  Untouched rows come back
     unchanged.  Replaying events that were already applied changes nothing,
-    because none of them is later than the stored ``updated_at``.
+    because none of them is later than the stored ``updated_at``.  Intervals
+    until the next fetch count from each URL's last event, or from ``now``.
     """
-    schedule = dict(default=default, fetch_error=fetch_error, error=error, overrides=overrides)
+    schedule = dict(default=default, fetch_error=fetch_error, error=error, overrides=overrides, fetched=fetched)
     meta_type = _EMPTY_META
     f_rows = frontier.select(
         "url", F.lit(True).alias("_is_f"), "host", "shop_id", "status", "next_fetch_at",
@@ -270,7 +272,7 @@ def merge_status(frontier: DataFrame, events: DataFrame, max_errors: int = 3, fe
         pick(F.when(known, F.col("f.shop_id")).otherwise(F.col("last.shop_id")), F.col("f.shop_id"),
              F.col("disc.shop_id")).alias("shop_id"),
         pick(new_status, F.col("f.status"), F.lit(DISCOVERED)).alias("status"),
-        pick(next_fetch_at(new_status, upd, F.col("last.metadata"), **schedule), F.col("f.next_fetch_at"),
+        pick(next_fetch_at(new_status, upd if now is None else as_timestamp(now), F.col("last.metadata"), **schedule), F.col("f.next_fetch_at"),
              F.col("disc.event_time")).alias("next_fetch_at"),
         pick(F.when(known, F.col("f.depth")).otherwise(F.col("last.depth")), F.col("f.depth"),
              F.col("disc.depth")).alias("depth"),

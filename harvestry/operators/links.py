@@ -238,4 +238,9 @@ def clean_links(links: DataFrame, frontier: DataFrame | None = None, steps: list
     if normalized_at >= 0:
         df = df.withColumn("url", F.when(F.col("_after_norm"), F.col("url")))
     df = df.drop("_src_depth", "_src_flag", "_after_norm")
-    return df if audit else df.where(F.col("rejected_by").isNull()).drop("rejected_by")
+    if audit:
+        return df
+    # A plain filter would be pushed down through every step and repeat their expressions.
+    # Nothing passes a generator, and one without elements drops the link.
+    kept = F.explode(F.when(F.col("rejected_by").isNull(), F.array("url"))).alias("url")
+    return df.select(*[kept if c == "url" else c for c in df.columns if c != "rejected_by"])

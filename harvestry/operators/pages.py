@@ -4,8 +4,7 @@ A *capture* is one row of the responses table.  The current capture of a URL
 is its latest (``fetched_at``, then ``capture_id``).  Decoding and MIME/charset
 detection are native expressions; only the HTML pass runs in Python, one
 Arrow batch at a time, and it runs once per page for all its outputs.  Bodies
-are never shuffled more than once: the current-capture choice is the only
-exchange before the parse.
+are not shuffled before the parse: what needs a join is read from them first.
 """
 
 from __future__ import annotations
@@ -66,23 +65,42 @@ def split_sitemaps(fetched: DataFrame, frontier: DataFrame | None = None, sniff:
     """Mark each successful capture as sitemap or page (``is_sitemap``).
 
     The frontier's ``isSitemap`` flag decides when present; otherwise, with
-    ``sniff``, a ``<urlset`` or ``<sitemapindex`` in the first bytes.
+    ``sniff``, a ``<urlset`` or ``<sitemapindex`` in the first bytes.  Keeps
+    every input column except ``content``.
     """
-    ok = successful(fetched)
-    if frontier is not None:
-        ok = ok.join(sitemap_flags(frontier), "url", "left")
-    else:
-        ok = ok.withColumn("_flag", F.lit(None).cast("string"))
     guess = sniff_sitemap(F.col("content"), sniff_bytes) if sniff else F.lit(False)
-    flag = F.col("_flag")
-    return ok.withColumn("is_sitemap", F.when(flag == "true", True).when(flag == "false", False)
-                         .otherwise(guess)).drop("_flag")
+    read = successful(fetched).withColumn("is_sitemap", guess).drop("content")
+    return read if frontier is None else told_by_flag(read, frontier)
+
+
+def told_by_flag(read: DataFrame, frontier: DataFrame) -> DataFrame:
+    """Captures whose ``is_sitemap`` is the flag stored with the URL, where there is one."""
+    return read.join(sitemap_flags(frontier), "url", "left").withColumn(
+        "is_sitemap", flag_or(F.col("_flag"), F.col("is_sitemap"))).drop("_flag")
+
+
+def flag_or(flag: F.Column, guess: F.Column) -> F.Column:
+    return F.when(flag == "true", True).when(flag == "false", False).otherwise(guess)
+
+
+def mentions_sitemap(body: F.Column) -> F.Column:
+    """Whether a sitemap element is named anywhere, as in every well-formed sitemap; UTF-16 has zeros between."""
+    text = F.replace(F.decode(body, "ISO-8859-1"), F.lit("\0"), F.lit(""))
+    return text.contains("urlset") | text.contains("sitemapindex")
+
+
+def sitemap_bodies(captures: DataFrame, frontier: DataFrame) -> DataFrame:
+    """Successful captures of sitemaps that may be well-formed, with their ``content``.
+
+    Other bodies are left out before the stored flags are joined.
+    """
+    likely = successful(captures).where(mentions_sitemap(F.col("content")))
+    return told_by_flag(likely.withColumn("is_sitemap", sniff_sitemap(F.col("content"))), frontier).where("is_sitemap")
 
 
 def html_pages(responses: DataFrame, limit: int = -1) -> DataFrame:
     """Current captures that decode as HTML, with their ``html``."""
-    decoded = decoded_captures(responses, limit)  # before the choice, so only HTML bodies are shuffled
-    return current_captures(decoded).where(F.col("http_status").between(200, 299) & F.col("is_html"))
+    return decode_pages(current_captures(responses), limit).where("is_html")
 
 
 _SPARK_TYPES = {

@@ -1,8 +1,8 @@
 """Reports on how a crawl went, from the frontier and the fetch log.
 
-They answer what an operator of the crawler asks after a run: how each shop
-did, which sections of a site take the fetches, whether hosts were treated
-politely, and which URLs lead to the same page.
+They answer what people ask after a crawl: how each shop did, which sections of
+a site take the fetches, whether hosts were treated politely, and which URLs
+lead to the same page.
 """
 
 from __future__ import annotations

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from harvestry.operators import frontier as FR
 from harvestry.operators.schedule import fixed_slots, select_batch as select_batch_op
 from harvestry.plans.settings import REVISIT_OVERRIDES, RUN_TIME
 from harvestry.session import run_dir
+from harvestry.sources.buckets import BucketedTable
 from harvestry.sources.seeds import read_seeds
 from harvestry.sources.store import SnapshotStore
 from harvestry.sources.tables import read_table
@@ -16,20 +19,30 @@ from harvestry.sources.tables import read_table
 OUTPUT_COLUMNS = list(FR.FRONTIER_COLUMNS)
 
 
-def publish_frontier(spark: SparkSession, store: SnapshotStore, frontier: DataFrame, extra=None) -> DataFrame:
-    """Write ``frontier`` as the store's next version (published last) and read it back."""
+def change_frontier(spark: SparkSession, tables_dir: str, root: str, events: DataFrame,
+                    how: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Commit a new version of the stored frontier, ``how(rows, events)``, and return it whole.
+
+    A new store starts from the frontier table.  In one that has a version, only
+    the buckets that the events touch are read and written.
+    """
+    store = SnapshotStore(spark, root)
+    frontier = BucketedTable(store, "frontier", "url", zone="next_fetch_at")
     latest = store.latest()
-    version = 0 if latest is None else latest + 1
-    store.commit(version, {"frontier": frontier, **(extra or {})})
-    return store.read("frontier", version)
+    if latest is None:
+        rows = read_table(spark, tables_dir, "frontier")
+        store.commit(0, frontier.create(0, how(rows, events), expected=rows.count()))
+    else:
+        touched = frontier.touched(latest, events)
+        rows = how(frontier.read(latest, touched), events)
+        store.commit(latest + 1, frontier.change(latest + 1, latest, touched, rows))
+    return frontier.read().select(*OUTPUT_COLUMNS)
 
 
 def inject_seeds(spark: SparkSession, tables_dir: str, now=RUN_TIME, store_root: str | None = None) -> DataFrame:
     """Parse the seed file and add unknown URLs to the frontier as a new snapshot."""
     seeds = read_seeds(read_table(spark, tables_dir, "seed_lines"), now)
-    grown = FR.inject_seeds(read_table(spark, tables_dir, "frontier"), seeds)
-    store = SnapshotStore(spark, store_root or run_dir(spark, "inject_seeds"))
-    return publish_frontier(spark, store, grown).select(*OUTPUT_COLUMNS)
+    return change_frontier(spark, tables_dir, store_root or run_dir(spark, "inject_seeds"), seeds, FR.inject_seeds)
 
 
 def read_seeds_job(spark: SparkSession, tables_dir: str, now=RUN_TIME) -> DataFrame:
@@ -39,10 +52,8 @@ def read_seeds_job(spark: SparkSession, tables_dir: str, now=RUN_TIME) -> DataFr
 
 def merge_status(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Fold the whole status change log into the frontier, as a new snapshot."""
-    merged = FR.merge_status(read_table(spark, tables_dir, "frontier"),
-                             read_table(spark, tables_dir, "status_updates"))
-    store = SnapshotStore(spark, store_root or run_dir(spark, "merge_status"))
-    return publish_frontier(spark, store, merged).select(*OUTPUT_COLUMNS)
+    events = read_table(spark, tables_dir, "status_updates")
+    return change_frontier(spark, tables_dir, store_root or run_dir(spark, "merge_status"), events, FR.merge_status)
 
 
 def new_urls(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,15 +14,14 @@ from pyspark.sql import functions as F
 from harvestry.functions import urls as U
 from harvestry.operators import pages as P
 from harvestry.operators.fetch import classify_responses, redirect_targets
-from harvestry.operators.frontier import merge_status
 from harvestry.operators.links import clean_links
 from harvestry.operators.robots import discover_sitemaps
 from harvestry.operators.sitemaps import expand_sitemaps
 from harvestry.plans.frontier import OUTPUT_COLUMNS
+from harvestry.plans.state import CrawlState
 from harvestry.session import run_dir
 from harvestry.sources.tables import read_stream_table, read_table
-from harvestry.streaming.common import previous, run_available
-from harvestry.streaming.frontier import start_store
+from harvestry.streaming.common import run_available
 
 CAPTURE = ("capture_id", "fetched_at")
 
@@ -34,8 +33,7 @@ def led_to(captures: DataFrame, frontier: DataFrame) -> DataFrame:
     links = (parsed.where(~F.col("page_nofollow"))
              .select(F.col("url").alias("source_url"), *CAPTURE, F.explode("links").alias("l"))
              .where(~F.col("l.rel_nofollow")).select("source_url", "l.url", *CAPTURE))
-    sitemaps = P.split_sitemaps(captures, frontier).where("is_sitemap")
-    entries = expand_sitemaps(sitemaps, by=CAPTURE).withColumnRenamed("sitemap_url", "source_url").drop("lastmod")
+    entries = expand_sitemaps(P.sitemap_bodies(captures, frontier), by=CAPTURE).withColumnRenamed("sitemap_url", "source_url").drop("lastmod")
     robots = captures.where(U.path("url") == "/robots.txt")
     named = discover_sitemaps(robots, by=CAPTURE).withColumnRenamed("robots_url", "source_url").drop("status")
     found = links.unionByName(redirect_targets(captures, keep=CAPTURE))
@@ -74,23 +72,25 @@ def stream_crawl(spark: SparkSession, tables_dir: str, root: str | None = None,
     With ``every="5 seconds"`` the stream goes on, writing status at that interval.
     """
     root = root or run_dir(spark, "stream_crawl")
-    store = start_store(spark, root, read_table(spark, tables_dir, "frontier"))
+    state = CrawlState(spark, f"{root}/state")
+    state.start(read_table(spark, tables_dir, "frontier"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        if store.is_committed(version):
+        if state.store.is_committed(version):
             return  # already applied before a restart
-        frontier = previous(store, version, "frontier")
 
         def stage(df: DataFrame, name: str) -> DataFrame:
-            path = f"{store.root}/work/{name}-{batch_id}"
+            path = f"{state.store.root}/work/{name}-{batch_id}"
             df.write.mode("overwrite").parquet(path)
             return spark.read.parquet(path)
 
+        # Facts about captured URLs lie in their buckets.
+        base = state.store.before(version)
+        frontier = state.frontier.read(base, state.frontier.touched(base, batch))
         # The merge reads its events twice; written once, pages are parsed once.
-        events = stage(capture_events(batch, frontier, stage), "events")
-        store.commit(version, {"frontier": merge_status(frontier, events)})
+        state.apply(version, stage(capture_events(batch, frontier, stage), "events"))
 
     captures = read_stream_table(spark, tables_dir, "responses", max_files_per_trigger)
     run_available(captures, handle, f"{root}/checkpoint", every=every)
-    return store.read("frontier").select(*OUTPUT_COLUMNS)
+    return state.frontier.read().select(*OUTPUT_COLUMNS)

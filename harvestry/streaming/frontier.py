@@ -1,10 +1,10 @@
 """Keep the frontier, and the set of announced shops, current from a status stream.
 
-Version 0 of the store is the starting frontier.  Micro-batch ``b`` merges its
-events into the newest committed frontier and commits version ``b + 1``.
-Events not later than a URL's stored state are ignored, so a replayed event
-(same ``seq``) changes nothing, and error runs continue from the stored
-``error_count`` across batches.
+Version 0 of the state is the starting frontier.  Micro-batch ``b`` merges its
+events and commits version ``b + 1``, which rewrites only the buckets that its
+URLs and shops lie in.  Events not later than a URL's stored state are ignored,
+so a replayed event (same ``seq``) changes nothing, and error runs continue
+from the stored ``error_count`` across batches.
 """
 
 from __future__ import annotations
@@ -12,65 +12,32 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from harvestry.operators.completion import finished_shops, newly_finished_shops, notice_messages
-from harvestry.operators.frontier import merge_status
 from harvestry.plans.frontier import OUTPUT_COLUMNS
+from harvestry.plans.state import CrawlState
 from harvestry.session import run_dir
-from harvestry.sources.store import SnapshotStore
 from harvestry.sources.tables import read_stream_table, read_table
-from harvestry.streaming.common import previous, run_available, union_committed
+from harvestry.streaming.common import run_available
 
 
-def frontier_updater(spark: SparkSession, store: SnapshotStore, announce: bool = False, clock=None):
-    """The ``foreachBatch`` handler: merge, optionally announce, commit ``batch_id + 1``."""
-    clock = clock or (lambda: dt.datetime.now(dt.timezone.utc))
-
+def frontier_updater(state: CrawlState, clock=None):
+    """The ``foreachBatch`` handler: merge, announce shops at ``clock()`` if given, commit ``batch_id + 1``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if store.is_committed(version):
-            return  # already applied before a restart
-        merged = merge_status(previous(store, version, "frontier"), batch)
-        tables = {"frontier": merged}
-        if announce:
-            notified = previous(store, version, "notified")
-            # Materialize the merge once; notices and the snapshot both read it.
-            staged = f"{store.root}/work/batch-{batch_id}"
-            merged.write.mode("overwrite").parquet(staged)
-            merged = spark.read.parquet(staged)
-            newly_finished_shops(finished_shops(merged), notified, clock()).write.mode("overwrite").parquet(
-                f"{staged}-notices")
-            notices = spark.read.parquet(f"{staged}-notices")
-            tables = {
-                "frontier": merged,
-                "notices": notice_messages(notices),
-                "notified": notified.select("shop_id", "notified_at").unionByName(
-                    notices.select("shop_id", F.col("finishedDate").alias("notified_at"))),
-            }
-        store.commit(version, tables)
+        if not state.store.is_committed(batch_id + 1):  # else applied before a restart
+            state.apply(batch_id + 1, batch, notice_at=clock() if clock else None)
 
     return handle
 
 
-def start_store(spark: SparkSession, root: str, frontier: DataFrame, notified: DataFrame | None = None) -> SnapshotStore:
-    store = SnapshotStore(spark, f"{root}/state")
-    if store.latest() is None:
-        tables = {"frontier": frontier}
-        if notified is not None:
-            tables["notified"] = notified.select("shop_id", "notified_at")
-        store.commit(0, tables)
-    return store
-
-
 def stream_frontier(spark: SparkSession, tables_dir: str, root: str | None = None,
                     max_files_per_trigger: int | None = None, every: str | None = None) -> DataFrame:
     """Apply the status change log, read as a stream, to the frontier; return the final frontier."""
     root = root or run_dir(spark, "stream_frontier")
-    store = start_store(spark, root, read_table(spark, tables_dir, "frontier"))
+    state = CrawlState(spark, f"{root}/state")
+    state.start(read_table(spark, tables_dir, "frontier"))
     events = read_stream_table(spark, tables_dir, "status_updates", max_files_per_trigger)
-    run_available(events, frontier_updater(spark, store), f"{root}/checkpoint", every=every)
-    return store.read("frontier").select(*OUTPUT_COLUMNS)
+    run_available(events, frontier_updater(state), f"{root}/checkpoint", every=every)
+    return state.frontier.read().select(*OUTPUT_COLUMNS)
 
 
 def stream_finished_shops(spark: SparkSession, tables_dir: str, root: str | None = None,
@@ -81,11 +48,12 @@ def stream_finished_shops(spark: SparkSession, tables_dir: str, root: str | None
     Returns every notice message committed so far, with its shop id.
     """
     root = root or run_dir(spark, "stream_finished_shops")
-    store = start_store(spark, root, read_table(spark, tables_dir, "frontier"),
-                        read_table(spark, tables_dir, "notified"))
+    state = CrawlState(spark, f"{root}/state")
+    state.start(read_table(spark, tables_dir, "frontier"), read_table(spark, tables_dir, "notified"))
     events = read_stream_table(spark, tables_dir, "status_updates", max_files_per_trigger)
-    run_available(events, frontier_updater(spark, store, announce=True, clock=clock), f"{root}/checkpoint", every=every)
-    notices = union_committed(spark, store, "notices")
+    clock = clock or (lambda: dt.datetime.now(dt.timezone.utc))
+    run_available(events, frontier_updater(state, clock), f"{root}/checkpoint", every=every)
+    notices = state.store.read_all("notices")
     if notices is None:
         return spark.createDataFrame([], "shop_id long, exchange string, routing_key string, content_type string, "
                                          "persistent boolean, body string")

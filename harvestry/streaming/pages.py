@@ -25,7 +25,7 @@ from harvestry.plans.outputs import RECORD_COLUMNS
 from harvestry.session import run_dir
 from harvestry.sources.store import SnapshotStore
 from harvestry.sources.tables import read_stream_table, read_table
-from harvestry.streaming.common import run_available, union_committed
+from harvestry.streaming.common import run_available
 from harvestry.streaming.newest import STATE_SCHEMA, keep_newest
 
 def page_output(spark: SparkSession, captures: DataFrame, frontier: DataFrame, suffixes: DataFrame,
@@ -89,7 +89,7 @@ def stream_pages(spark: SparkSession, tables_dir: str, root: str | None = None,
     newest = with_at.groupBy("url").applyInPandasWithState(
         keep_newest, with_at.schema, STATE_SCHEMA, "append", "NoTimeout")
     run_available(newest, handle, f"{root}/checkpoint", every=every)
-    out = union_committed(spark, store, "outbox")
+    out = store.read_all("outbox")
     if out is None:
         return spark.createDataFrame([], "capture_id long, shopId long, fetchedDate timestamp, url string, "
                                          "content string, routing_key string, body string")
