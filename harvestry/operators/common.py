@@ -75,6 +75,17 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
             .withColumn(rank_col, F.col("_before") + place + 1).drop("_place", "_part", "_before"))
 
 
+def filter_computed(df: DataFrame, condition: Column, column: str) -> DataFrame:
+    """The rows where a condition on computed columns holds; ``column`` is any of them.
+
+    A plain filter is pushed down through the steps that computed the columns
+    and repeats their expressions, which makes plans and generated code explode.
+    Nothing passes a generator, and one without elements drops the row.
+    """
+    kept = F.explode(F.when(condition, F.array(column))).alias(column)
+    return df.select(*[kept if c == column else F.col(f"`{c}`") for c in df.columns])
+
+
 def first_meta(metadata: Column | str, key: str) -> Column:
     """First value of a multi-valued metadata key, NULL when absent."""
     m = F.col(metadata) if isinstance(metadata, str) else metadata

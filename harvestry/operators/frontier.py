@@ -173,6 +173,15 @@ def escalate_errors(events: DataFrame, max_errors: int = 3, start_counts: DataFr
     return out.drop("_island", "_start")
 
 
+def error_events(urls: DataFrame, at: Column, cause: Column, source: str) -> DataFrame:
+    """An ``ERROR`` event for each row of ``urls``, with its cause and the step that found it."""
+    metadata = F.create_map(F.lit("error.cause"), F.array(cause), F.lit("error.source"), F.array(F.lit(source)))
+    return urls.select(
+        "url", F.lit(None).cast("long").alias("shop_id"), F.lit(ERROR).alias("status"), at.alias("event_time"),
+        F.xxhash64("url", at, F.lit(source)).alias("seq"), F.lit(None).cast("int").alias("depth"),
+        metadata.cast("map<string,array<string>>").alias("metadata"), F.lit(source).alias("source"))
+
+
 def union_status_events(*producers: DataFrame) -> DataFrame:
     """Bag union of status event producers, by column name; missing columns become NULL."""
     out = producers[0]

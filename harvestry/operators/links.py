@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvestry.functions import urls as U
-from harvestry.operators.common import first_meta
+from harvestry.operators.common import filter_computed, first_meta
 
 # Asset suffixes rejected by the default rules (any case).
 ASSET_SUFFIXES = ("apk gif jpg png ico css sit eps wmf rar tar zip gz rpm tgz mov exe jpeg bmp js mpg mp3 mp4 "
@@ -238,9 +238,4 @@ def clean_links(links: DataFrame, frontier: DataFrame | None = None, steps: list
     if normalized_at >= 0:
         df = df.withColumn("url", F.when(F.col("_after_norm"), F.col("url")))
     df = df.drop("_src_depth", "_src_flag", "_after_norm")
-    if audit:
-        return df
-    # A plain filter would be pushed down through every step and repeat their expressions.
-    # Nothing passes a generator, and one without elements drops the link.
-    kept = F.explode(F.when(F.col("rejected_by").isNull(), F.array("url"))).alias("url")
-    return df.select(*[kept if c == "url" else c for c in df.columns if c != "rejected_by"])
+    return df if audit else filter_computed(df, F.col("rejected_by").isNull(), "url").drop("rejected_by")

@@ -9,10 +9,12 @@ from harvestry.operators import links as L
 from harvestry.operators import pages as P
 from harvestry.operators import robots as R
 from harvestry.operators import sitemaps as S
-from harvestry.operators.common import current_captures
-from harvestry.operators.fetch import classify_responses as classify_op, follow_redirects as follow_op
-from harvestry.plans.settings import MAX_LINK_DEPTH, SESSION_ID_RULES
-from harvestry.session import staged
+from harvestry.operators.common import as_timestamp, current_captures
+from harvestry.operators.fetch import (capture_outcomes, classify_responses as classify_op,
+                                       follow_redirects as follow_op)
+from harvestry.operators.frontier import error_events
+from harvestry.plans.settings import MAX_LINK_DEPTH, RUN_TIME, SESSION_ID_RULES
+from harvestry.session import run_dir, staged
 from harvestry.sources.tables import read_table
 
 
@@ -20,12 +22,23 @@ def _t(spark, tables_dir, name):
     return read_table(spark, tables_dir, name)
 
 
+def write_events(events: DataFrame, folder: str | None, job: str) -> None:
+    """Write a job's status events, ready for the merge into the frontier."""
+    events.write.parquet(folder or f"{run_dir(events.sparkSession, job)}/events")
+
+
 # -- decoding and parsing ------------------------------------------------------
 
-def decode_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """MIME type, charset and decoded HTML of every successful capture."""
-    return P.decode_pages(_t(spark, tables_dir, "responses")).select(
-        "capture_id", "url", "mime", "charset", "is_html", "html")
+def decode_pages(spark: SparkSession, tables_dir: str, events_dir: str | None = None) -> DataFrame:
+    """MIME type, charset and decoded HTML of every successful capture.
+
+    Captures that are not HTML get an ``ERROR`` event in ``events_dir``, by
+    default a new folder below the shared one.
+    """
+    decoded = P.decode_pages(_t(spark, tables_dir, "responses"))
+    write_events(error_events(decoded.where("NOT is_html"), F.col("fetched_at"),
+                              F.concat(F.lit("not HTML: "), F.col("mime")), "parse"), events_dir, "decode_pages")
+    return decoded.select("capture_id", "url", "mime", "charset", "is_html", "html")
 
 
 def split_sitemaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,16 +175,21 @@ def discover_sitemaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.discover_sitemaps(R.robots_captures(_t(spark, tables_dir, "responses")))
 
 
-def filter_robots(spark: SparkSession, tables_dir: str, agent: str = "shopbot") -> DataFrame:
+def filter_robots(spark: SparkSession, tables_dir: str, agent: str = "shopbot", now=RUN_TIME,
+                  events_dir: str | None = None) -> DataFrame:
+    """Whether each frontier URL may be fetched; denied ones get an ``ERROR`` event in ``events_dir``."""
     rules = robots_rules(spark, tables_dir, agent)
     urls = _t(spark, tables_dir, "frontier").select("url")
-    return R.filter_robots(urls, rules).select("url", "origin", "allowed")
-
-
-def sitemap_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    current = current_captures(_t(spark, tables_dir, "responses"))
-    return P.split_sitemaps(current, _t(spark, tables_dir, "frontier")).where("is_sitemap")
-
-
-def expand_sitemaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.expand_sitemaps(sitemap_captures(spark, tables_dir)).select("sitemap_url", "url", "lastmod", "is_sitemap")
+    # Written once, as the events and the result both read it.
+    checked = staged(R.filter_robots(urls, rules).select("url", "origin", "allowed"), "checked-urls")
+    write_events(error_events(checked.where("NOT allowed"), as_timestamp(now), F.lit("robots.txt"), "robots"),
+                 events_dir, "filter_robots")
+    return checked
+
+
+def expand_sitemaps(spark: SparkSession, tables_dir: str, events_dir: str | None = None) -> DataFrame:
+    """One link per entry of the current sitemaps; broken sitemaps get an ``ERROR`` event in ``events_dir``."""
+    current, frontier = current_captures(_t(spark, tables_dir, "responses")), _t(spark, tables_dir, "frontier")
+    broken = capture_outcomes(current, frontier).where("is_sitemap AND status = 'ERROR'")
+    write_events(error_events(broken, F.col("fetched_at"), F.col("error_cause"), "sitemap"), events_dir, "expand_sitemaps")
+    return S.expand_sitemaps(P.sitemap_bodies(current, frontier)).select("sitemap_url", "url", "lastmod", "is_sitemap")

@@ -467,3 +467,19 @@ def test_page_records_match_python(spark, sf001, tmp_path):
         k = len(by_path[stem])
         assert m.path == (f"{stem}.html" if k == 1 else f"{stem}-{k}.html")
         assert m.file_text == got[m.capture_id][2] + "\n" and m.bytes == len(m.file_text.encode("utf-8"))
+
+
+def test_rejected_pages_leave_error_events(spark, sf001, tmp_path):
+    def errors(job, wrong):
+        folder = str(tmp_path / job.__name__)
+        expected = sorted(r[0] for r in job(spark, sf001, events_dir=folder).where(wrong).select("url").collect())
+        events = spark.read.parquet(folder).collect()
+        assert {e.status for e in events} <= {"ERROR"} and all(e.metadata["error.cause"][0] for e in events)
+        return expected, sorted(e.url for e in events)
+
+    for job, wrong in ((pages.decode_pages, "NOT is_html"), (pages.filter_robots, "NOT allowed")):
+        expected, found = errors(job, wrong)
+        assert expected == found and found
+    outcomes = {r.url: r.error_cause for r in pages.classify_responses(spark, sf001).where("status = 'ERROR'").collect()}
+    listed, broken = errors(pages.expand_sitemaps, "false")
+    assert broken == sorted(u for u, cause in outcomes.items() if "sitemap" in cause)

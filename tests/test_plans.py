@@ -11,6 +11,7 @@ from harvestry.operators import frontier as FR
 from harvestry.operators import links as L
 from harvestry.operators import pages as P
 from harvestry.plans import frontier as frontier_jobs
+from harvestry.plans import pages as page_jobs
 from harvestry.sources.tables import read_table
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas", "PythonUDF")
@@ -62,3 +63,16 @@ def test_due_scan_pushes_the_predicate_and_prunes_columns(spark, sf001):
     plan = plan_of(frontier_jobs.scan_frontier(spark, sf001).select("url"))
     assert "PushedFilters: [IsNotNull(next_fetch_at), LessThanOrEqual(next_fetch_at" in plan
     assert "ReadSchema: struct<url:string,next_fetch_at:timestamp>" in plan
+
+
+def test_no_plan_sorts_or_shuffles_bodies(spark, sf001):
+    for job in (page_jobs.extract_text, page_jobs.split_sitemaps, page_jobs.classify_responses, page_jobs.decode_pages):
+        for node in plan_of(job(spark, sf001)).split("\n\n"):
+            if "] Sort" in node or ") Sort" in node or ") Exchange" in node:
+                assert "content#" not in node and "html#" not in node, node
+
+
+def test_cleaning_keeps_its_plan_small(spark, sf001):
+    links = spark.createDataFrame([("https://a.test/", "HTTPS://A.test/b#c")], "source_url string, url string")
+    cleaned = L.clean_links(links, read_table(spark, sf001, "frontier"))
+    assert len(plan_of(cleaned.where("url != 'x'"))) < 30_000
