@@ -17,9 +17,12 @@ from harvestry.session import staged
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language no dictionary tells clearly."""
+    """Drop documents whose language no dictionary tells clearly; all stay if no document names its language."""
+    dictionaries = language.learn_dictionaries(docs)
+    if not dictionaries:
+        return docs
     packed = docs.select("text", F.struct("*").alias("row"))
-    found = language.identify_language(packed, language.learn_dictionaries(docs), keep=("row",))
+    found = language.identify_language(packed, dictionaries, keep=("row",))
     return found.where("accepted").select("row.*")
 
 

@@ -43,9 +43,12 @@ BOILERPLATE_NAMES = frozenset(
     "recommended recommendations newsletter subscribe subscription signup login search pagination pager widget "
     "copyright disclaimer toolbar skip complementary contentinfo".split())
 CONTENT_NAMES = frozenset("article articlebody content maincontent main post entry story text body".split())
-STATE_PREFIXES = ("has-", "with-", "no-", "is-")
+COMMENT_NAMES = frozenset("comment comments reply replies respond disqus".split())
+# What follows these in a name says what an element has or is about, not what it is.
+ABOUT = re.compile(r"(?:^|[-_])(?:has|with|no|is|tag|category|topic)[-_].*")
 
 SURE = 20.0  # half of it outweighs every tie of a block
+PARTLY = -SURE / 2 + 0.5  # for parts of names such as site-sidebar; weak where a page has no other content
 
 
 @dataclass
@@ -69,12 +72,16 @@ def region(tag: str, attributes: str, outer: float) -> float:
     if ("hidden" in values or values.get("aria-hidden", "").lower() == "true"
             or NOT_SHOWN.search(values.get("style", ""))):
         return -SURE
-    names = [n.lower() for key in NAMING for n in values.get(key, "").split()]
-    words = {w for n in names if not n.startswith(STATE_PREFIXES) for w in re.split(r"[^a-z]+", n)}
+    names = {ABOUT.sub("", n.lower()) for key in NAMING for n in values.get(key, "").split()}
+    words = {w for n in names for w in re.split(r"[^a-z]+", n)}
     if tag in BOILERPLATE_TAGS and tag != "form":
         return -SURE
-    if tag == "form" or words & BOILERPLATE_NAMES and tag not in ("body", "html"):
-        return min(outer, -SURE / 2)
+    # A reader's comment may be an article too; apart from that, the tag outweighs the names of an
+    # article, and a whole name outweighs parts of others, as in id="content" class="content-sidebar".
+    telling = COMMENT_NAMES if tag in CONTENT_TAGS else BOILERPLATE_NAMES
+    told = words & telling and (names & telling or tag in CONTENT_TAGS or not names & CONTENT_NAMES)
+    if tag == "form" or told and tag not in ("body", "html", "main"):
+        return min(outer, -SURE / 2 if tag == "form" or names & telling else PARTLY)
     if tag == "header" or "header" in words or "masthead" in words:
         return outer if outer > 0 else min(outer, -SURE / 2)  # the header of an article holds its title
     if outer > -SURE and (tag in CONTENT_TAGS or "articlebody" in words):
@@ -108,8 +115,9 @@ def blocks_of(html: str) -> list[Block]:
                 if top == tag:
                     break
 
-    at, endless = 0, set()
-    while m := MARKUP.search(html, at):
+    # No tag begins after the last ">", so a page full of unclosed ones is not searched again for each.
+    at, endless, last = 0, set(), html.rfind(">") + 1
+    while m := MARKUP.search(html, at, last):
         if m.start() > at:
             parts.append(html[at:m.start()])
             links += in_link * (m.start() - at)
@@ -142,7 +150,7 @@ def blocks_of(html: str) -> list[Block]:
                 stack.append((tag, n_elements, region(tag, m[3], stack[-1][2])))
                 open_tags[tag] += 1
             heading = not m[1] and tag in ("h1", "h2", "h3")
-    parts.append(html[at:])
+    parts.append(html[at:].split("<!--")[0])
     close_block()
     return found
 
@@ -206,6 +214,11 @@ def main_text(html: str | None) -> str:
             ties.append((last_of[block.parent], i, 1.0))
         last_of[block.parent] = i
     labels = minimum_cut([evidence(b) for b in blocks], ties)
+    if not any(labels):
+        # A wrapper around the whole page may be named after a part of it, so such names now count little.
+        for block in blocks:
+            block.evidence = -1.0 if block.evidence == PARTLY else block.evidence
+        labels = minimum_cut([evidence(b) for b in blocks], ties)
     return "\n\n".join(b.text for b, content in zip(blocks, labels) if content)
 
 

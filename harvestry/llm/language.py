@@ -15,7 +15,6 @@ from harvestry.llm.common import map_texts
 
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
-SHORT_BYTES = 400
 PIECE_BYTES = 64 * 1024  # what a dictionary saves is bounded, so each piece of a long text gets it anew
 
 
@@ -61,15 +60,14 @@ def identify_language(df: DataFrame, dictionaries: dict[str, bytes], min_margin:
     """
 
     def make():
-        usual, short = _compressors(dictionaries, level), _compressors(dictionaries, 19)
+        compressors = _compressors(dictionaries, level)
 
         def of_text(text):
             if not text or not dictionaries or not LETTER.search(text):
                 return UNKNOWN, 0.0, False
             data = text.lower().encode()
             pieces = [data[i:i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]
-            sizes = sorted((sum(len(c.compress(piece)) for piece in pieces), lang)
-                           for lang, c in (short if len(data) < SHORT_BYTES else usual))
+            sizes = sorted((sum(len(c.compress(piece)) for piece in pieces), lang) for lang, c in compressors)
             score = 1.0 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
             return sizes[0][1], score, score >= min_margin
 

@@ -24,6 +24,7 @@ TARGETS = ("low_quality", "toxic")
 WORD = regex.compile(r"[\p{L}\p{N}]+")
 STEM_LETTERS = 5
 STEM = itemgetter(slice(STEM_LETTERS))
+RARE = 0.01  # the share of bad documents where no labels tell it
 ALL = "*"  # stands for the documents of all sections
 
 
@@ -48,17 +49,20 @@ def _part(n: Column, expected: Column) -> Column:
     return F.when(n > 0, n * F.log(n / expected)).otherwise(0.0)
 
 
-def learn_weights(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_features: int = 5_000,
+def learn_weights(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000,
                   section: str = "lang") -> tuple[dict[tuple[str, str], list[float]], dict[str, float]]:
     """Log-likelihood ratios of telling features, and the share of bad documents, for each target.
 
     Learns from about ``max_rows`` labelled documents, chosen by the hashed
-    ``doc_id``; of equal texts it takes one.  It keeps at most ``max_features``
-    signs of trouble: features ten times as frequent in bad documents, beyond
-    chance by a likelihood-ratio test, which also holds for small counts.  Each
-    section is tested on its own and all together, so a small language has signs
-    of its own; the keys are section and feature.  What good documents have
-    more of is mostly length, and does not count.
+    ``doc_id``; of equal texts it takes one.  It keeps the signs of trouble:
+    features ten times as frequent in bad documents, beyond chance by a
+    likelihood-ratio test, which also holds for small counts.  Each section is
+    tested on its own and all together, so a small language has signs of its
+    own; the keys are section and feature.  What good documents have more of is
+    mostly length, and does not count.
+
+    Without labelled documents nothing speaks against any document: there are no
+    signs, and trouble is taken to be rare.
     """
     known = labels.where("quality IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(
         (1 - F.min("quality")).alias("low_quality"), F.max("toxic").alias("toxic"))
@@ -89,10 +93,10 @@ def learn_weights(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, ma
         return F.when((value > math.log(10)) & (surprise > 20), value).otherwise(0.0).alias(target)
 
     weights = seen.select("section", "feature", *[ratio(t) for t in TARGETS])
-    strength = F.greatest(*TARGETS)
-    top = weights.where(strength > 0).orderBy(strength.desc(), "section", "feature").limit(max_features)
-    rates = {t: (b + 0.5) / (n + 1.0) for t, b in zip(TARGETS, bad)}
-    return {(r.section, r.feature): [r[t] for t in TARGETS] for r in top.collect()}, rates
+    # Their number is bounded by the labelled rows that were learned from.
+    signs = weights.where(F.greatest(*TARGETS) > 0).collect()
+    rates = {t: (b + 0.5) / (n + 1.0) if n else RARE for t, b in zip(TARGETS, bad)}
+    return {(r.section, r.feature): [r[t] for t in TARGETS] for r in signs}, rates
 
 
 def section_weights(weights: dict[tuple[str, str], list[float]], section: str) -> dict[str, list[float]]:

@@ -60,11 +60,15 @@ def with_spans(docs: DataFrame, spans: DataFrame, keep: tuple[str, ...] = ("doc_
 
 
 def covered(n: int, spans: list[dict] | None, window: int) -> np.ndarray:
-    """Which of ``n`` positions some listed window covers."""
+    """Which of ``n`` positions some listed window covers.
+
+    Windows may lie beyond the end where documents with one id differ; what lies
+    beyond covers nothing.
+    """
     edges = np.zeros(n + 1, np.int64)
     if spans:
         starts = np.array([s["start"] for s in spans])
         ends = starts + np.array([s["windows"] for s in spans]) + window - 1
-        np.add.at(edges, starts, 1)
-        np.add.at(edges, ends, -1)
+        np.add.at(edges, np.minimum(starts, n), 1)
+        np.add.at(edges, np.minimum(ends, n), -1)
     return np.cumsum(edges[:n]) > 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 from collections import Counter
 from functools import cache
 
@@ -13,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from harvestry.llm import byte_bpe, language, quality_rules, token_counts
+from harvestry.llm import byte_bpe, language, quality_classifier, quality_rules, token_counts
 from harvestry.llm.html_content import extract_main_text, main_text, minimum_cut
 
 JSON = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -76,6 +77,12 @@ def test_quality_measures_match_a_direct_count(docs, rows):
         assert not (got[i].kept and got[i].base_failed)
 
 
+def test_documents_stay_without_labels(spark, docs, rows):
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    judged = quality_classifier.classify(docs, *quality_classifier.learn_weights(docs, labels)).collect()
+    assert len(judged) == len(rows) and all(r.kept for r in judged)
+
+
 def test_language_of_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").where("lang IS NOT NULL")
     found = language.identify_language(docs.where("doc_id % 4 = 0"),
@@ -135,6 +142,22 @@ def test_articles_in_elements_with_misleading_attributes():
         assert main_text(f"<{wrapper}>{inner}</{wrapper.split()[0]}>") == ""
 
 
+def test_names_do_not_outweigh_an_article():
+    text = "A sentence that is long enough to be the text of a page, and then goes on for a while to say a bit more than that."
+    for element in ('article class="post category-news tag-advertising"', 'main class="page-with-sidebar"',
+                    'div id="content" class="content-sidebar"', 'div class="layout-sidebar-left"', 'main class="sidebar-page"'):
+        assert main_text(f"<{element}><p>{text}</p></{element.split()[0]}>") == text
+    comments = f'<div id="comments"><article class="comment"><p>{text}</p></article></div>'
+    assert main_text(comments) == "" and main_text(f"<article><p>{text} First.</p></article>{comments}") == f"{text} First."
+
+
+def test_unclosed_tags_take_no_longer_than_their_length():
+    start = time.process_time()
+    for page in ("<a " * 200_000, "<!-- " + "<a " * 200_000, "<p>x</p>" + "<b a='" * 100_000):
+        main_text(page)
+    assert time.process_time() - start < 5
+
+
 def test_broken_markup_gives_text():
     assert main_text("<p>" * 3000 + "A sentence that is long enough.") == "A sentence that is long enough."
     for html in ("<", "<!--", "<script>x", "<a href='", "</p></p>", "&#xD800;"):
