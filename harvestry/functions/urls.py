@@ -109,9 +109,9 @@ def normalize(url: Column | str, remove_anchor: bool = True, repair_query: bool
     """Normalize a URL; NULL when the result is not a valid absolute URL.
 
     Steps, in order: trim white space; cut from the first ``#`` and trim again
-    (``remove_anchor``); lower-case scheme and host (existing ``%XX`` escapes
-    stay as written); when there is no ``?``, turn the first ``&`` that is
-    followed by ``key=`` into ``?`` (``repair_query``); drop query pairs whose
+    (``remove_anchor``); when there is no ``?``, turn the first ``&`` that is
+    followed by ``key=`` into ``?`` (``repair_query``); lower-case scheme and
+    host (existing ``%XX`` escapes stay as written); drop query pairs whose
     value is a 32-digit hash (``remove_hashes``); percent-encode unsafe
     characters.  A result without ``scheme://`` and a host is invalid; without
     ``check_valid`` it is kept, trimmed and cut only.  Applying it twice
@@ -119,15 +119,17 @@ def normalize(url: Column | str, remove_anchor: bool = True, repair_query: bool
     """
     parts = rf"(?s)^({SCHEME})://([^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)(.*)$"
 
-    def of_trimmed(u: Column) -> Column:
+    def rebuild(u: Column) -> Column:
         sch, user, hst, rest = (F.regexp_extract(u, parts, i) for i in range(1, 5))
         rebuilt = F.concat(F.lower(sch), F.lit("://"), user, bound(hst, lower_keeping_escapes), rest)
-        if repair_query:
-            rebuilt = bound(rebuilt, open_query)
         if remove_hashes:
             rebuilt = bound(rebuilt, drop_hash_values)
-        valid = F.when((sch != "") & (hst != ""), bound(rebuilt, percent_encode_unsafe))
-        return valid if check_valid else valid.otherwise(u)
+        return F.when((sch != "") & (hst != ""), bound(rebuilt, percent_encode_unsafe))
+
+    def of_trimmed(u: Column) -> Column:
+        # The query comes first: its start may also end the host.
+        valid = bound(open_query(u), rebuild) if repair_query else rebuild(u)
+        return valid if check_valid else F.coalesce(valid, u)
 
     def open_query(u: Column) -> Column:
         return F.when(~u.contains("?"), F.regexp_replace(u, r"(?s)^(.*?)&(?=[^&=]+=)", "$1?")).otherwise(u)

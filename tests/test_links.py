@@ -7,7 +7,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -34,14 +34,14 @@ def py_host(url):
 def py_normalize(url):
     u = url.strip(JAVA_SPACE)
     u = u.split("#", 1)[0].strip(JAVA_SPACE)
+    if "?" not in u:
+        u = re.sub(r"^(.*?)&(?=[^&=]+=)", r"\1?", u, count=1, flags=re.S)
     m = re.match(r"^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)(.*)$", u, re.S)
     if not m or not m.group(3):
         return None
     host = re.sub(r"%[0-9A-Fa-f]{2}|[^%]+|%", lambda t: t.group(0) if re.fullmatch(r"%[0-9A-Fa-f]{2}", t.group(0))
                   else t.group(0).lower(), m.group(3))
     u = m.group(1).lower() + "://" + (m.group(2) or "") + host + m.group(4)
-    if "?" not in u:
-        u = re.sub(r"^(.*?)&(?=[^&=]+=)", r"\1?", u, count=1, flags=re.S)
     return "".join("".join(f"%{b:02X}" for b in ch.encode("utf-8")) if ord(ch) > 127 or ch in UNSAFE else ch
                    for ch in u)
 
@@ -113,6 +113,7 @@ URLS = st.builds(lambda scheme, user, host, rest: f"{scheme}://{user}{host}{rest
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.one_of(URLS, PIECES), min_size=1, max_size=60))
+@example(["http://Shop.Example.COM&@="])
 def test_normalize_is_idempotent_and_matches_python(spark, urls):
     df = spark.createDataFrame([(u,) for u in urls], "u string")
     once = df.select("u", normalize(F.col("u")).alias("n"))

@@ -10,6 +10,7 @@ import xml.etree.ElementTree as ET
 import pyarrow.parquet as pq
 import pytest
 
+from harvestry.operators.common import current_captures
 from harvestry.plans import dashboards, outputs, pages, shops
 
 UTC = dt.timezone.utc
@@ -321,13 +322,13 @@ def test_document_upsert_keeps_one_per_url(spark, sf001, tmp_path):
     assert len(docs) == len({d.url for d in docs}) == len(again)
 
 
-def test_broken_sitemaps_get_an_error(spark, odd):
-    from harvestry.operators.sitemaps import broken_sitemaps
-
-    captures = pages.sitemap_captures(spark, odd)
-    broken = {r.url for r in broken_sitemaps(captures).collect()}
+def test_broken_sitemaps_get_an_error(spark, odd, tmp_path):
+    pages.expand_sitemaps(spark, odd, events_dir=str(tmp_path / "events"))
+    broken = {r.url for r in spark.read.parquet(str(tmp_path / "events")).collect()}
+    current = current_captures(spark.read.parquet(f"{odd}/responses.parquet"))
+    sitemaps = pages.split_sitemaps(spark, odd).where("is_sitemap")
     expected = set()
-    for r in captures.collect():
+    for r in current.join(sitemaps.select("capture_id"), "capture_id").collect():
         try:
             ET.fromstring(py_decode(bytes(r.content), py_charset(bytes(r.content), r.content_type)))
         except ET.ParseError:
