@@ -19,12 +19,15 @@ Rules:
 * links: every ``<a href>`` outside comments, scripts and styles, resolved
   against the page URL or its ``<base href>``, grouped by target with the
   distinct anchor texts in document order and whether every anchor to that
-  target carries ``rel=nofollow``.
+  target carries ``rel=nofollow``;
+* custom fields: for each :class:`FieldRule`, the values of all matching
+  elements outside comments, scripts and styles, in document order.
 """
 
 from __future__ import annotations
 
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 
@@ -42,6 +45,22 @@ HEAD_ELEMENTS = frozenset("html head title meta link style script base noscript
 # Main-content selectors in priority order: (tag, attribute, value).
 MAIN_SELECTORS = (("div", "id", "maincontent"), ("div", "itemprop", "articleBody"), ("article", None, None))
 
+
+class FieldRule(NamedTuple):
+    """A field that a caller wants from every page.
+
+    The value is an attribute of each ``element``, or its text without
+    ``attribute``.  With ``where``, a name and a value, only elements with exactly
+    that attribute count.  Element and attribute names are lower case.
+    """
+    field: str
+    element: str
+    attribute: str | None = None
+    where: tuple[str, str] | None = None
+
+
+CUSTOM_FIELDS = pa.list_(pa.struct([("field", pa.string()), ("values", pa.list_(pa.string()))]))
+
 PARSED_FIELDS = (
     ("text", pa.string(), "string"),
     ("main_content", pa.string(), "string"),
@@ -70,8 +89,15 @@ def _tidy_text(chunks: list[str]) -> str:
 class PageParser(HTMLParser):
     """Collects everything the page jobs need in one pass."""
 
-    def __init__(self):
+    def __init__(self, selectors=MAIN_SELECTORS, rules: tuple[FieldRule, ...] = ()):
         super().__init__(convert_charrefs=True)
+        self.selectors = selectors
+        self.rules: dict[str, list[FieldRule]] = {}   # by element
+        for rule in rules:
+            self.rules.setdefault(rule.element, []).append(rule)
+        self.custom: dict[str, list] = {rule.field: [] for rule in rules}   # field -> values, or [start, end] in raw
+        self.raw: list[str] = []                      # all text, for the rules that take it
+        self.raw_open: dict[int, list[int]] = {}      # stack depth of an element -> its [start, end] in raw
         self.stack: list[str] = []
         self.open_count: dict[str, int] = {}   # open elements per tag name
         self.hidden_open = 0   # open script/style/template elements
@@ -126,6 +152,8 @@ class PageParser(HTMLParser):
             elif top == "head":
                 self.head_open -= 1
             depth = len(self.stack)
+            if depth in self.raw_open:
+                self.raw_open.pop(depth)[1] = len(self.raw)
             for key in [k for k, d in self.active.items() if d == depth]:
                 self.finished[key] = self.captures.pop(key)
                 del self.active[key]
@@ -143,6 +171,19 @@ class PageParser(HTMLParser):
         if self.head_open:
             self._pop_to("head")
 
+    def _custom_fields(self, tag: str, a: dict[str, str], is_open: bool) -> None:
+        """Apply the rules for an element that is about to be pushed, or that has no content."""
+        for rule in self.rules.get(tag, ()):
+            if rule.where is not None:
+                name, value = rule.where
+                if name not in a or a[name].strip(HTML_SPACE) != value:
+                    continue
+            if rule.attribute is not None:
+                self.custom[rule.field].append(a.get(rule.attribute, "").strip(HTML_SPACE))
+            elif is_open:
+                span = self.raw_open.setdefault(len(self.stack), [len(self.raw), None])
+                self.custom[rule.field].append(span)
+
     # -- parser callbacks ---------------------------------------------
     def parse_marked_section(self, i, report=1):
         """``<![...`` has no meaning in HTML pages: it is a comment up to the next ``>``."""
@@ -164,11 +205,12 @@ class PageParser(HTMLParser):
                 rel = a.get("rel", "").lower().split()
                 self.anchor = {"href": a["href"].strip(HTML_SPACE), "text": [],
                                "nofollow": "nofollow" in rel}
+        self._custom_fields(tag, a, tag not in VOID)
         if tag in VOID:
             if tag in BLOCK:
                 self._emit("\n")
             return
-        for key, (sel_tag, attr, value) in enumerate(MAIN_SELECTORS):
+        for key, (sel_tag, attr, value) in enumerate(self.selectors):
             if key in self.active or key in self.finished or tag != sel_tag:
                 continue
             if attr is None or a.get(attr) == value:
@@ -186,6 +228,7 @@ class PageParser(HTMLParser):
             rel = a.get("rel", "").lower().split()
             self.anchors.append({"href": a["href"].strip(HTML_SPACE), "text": [],
                                  "nofollow": "nofollow" in rel})
+        self._custom_fields(tag, a, False)
         if tag in BLOCK:
             self._emit("\n")
 
@@ -228,6 +271,8 @@ class PageParser(HTMLParser):
     def handle_data(self, data):
         if self.stack and self.stack[-1] in ("script", "style"):
             return
+        if self.raw_open:
+            self.raw.append(data)
         if self.anchor is not None:
             self.anchor["text"].append(data)
         if self._hidden():
@@ -253,7 +298,7 @@ class PageParser(HTMLParser):
     def results(self, page_url: str | None) -> dict:
         text = _tidy_text(self.text)
         main = None
-        for key in range(len(MAIN_SELECTORS)):
+        for key in range(len(self.selectors)):
             if key in self.finished:
                 main = _tidy_text(self.finished[key])
                 break
@@ -279,28 +324,41 @@ class PageParser(HTMLParser):
             "description": self.description, "keywords": self.keywords,
             "canonical": self.canonical, "canonical_abs": canonical_abs,
             "page_nofollow": self.nofollow, "links": list(targets.values()),
+            "fields": self.custom_values(),
         }
 
+    def custom_values(self) -> list[dict]:
+        """``field, values`` of each rule's field; empty values are left out."""
+        def value(found) -> str:
+            return found if isinstance(found, str) else collapse("".join(self.raw[found[0]:found[1]]))
+
+        return [{"field": field, "values": [v for v in map(value, found) if v]} for field, found in self.custom.items()]
+
 
-def parse_page(html: str | None, page_url: str | None) -> dict | None:
+def parse_page(html: str | None, page_url: str | None, selectors=MAIN_SELECTORS,
+               rules: tuple[FieldRule, ...] = ()) -> dict | None:
     if html is None:
         return None
-    return PageParser().feed_all(html).results(page_url)
+    return PageParser(selectors, rules).feed_all(html).results(page_url)
 
 
-def parse_arrow_batches(batches, html_col: str = "html", url_col: str = "url", keep_html: bool = True):
-    """``mapInArrow`` body: append the parsed fields to every input batch."""
+def parse_arrow_batches(batches, html_col: str = "html", url_col: str = "url", keep_html: bool = True,
+                        selectors=MAIN_SELECTORS, rules: tuple[FieldRule, ...] | None = None):
+    """``mapInArrow`` body: append the parsed fields, and with ``rules`` the custom ``fields``, to every input batch."""
+    parsed_fields = [(name, arrow_type) for name, arrow_type, _ in PARSED_FIELDS]
+    if rules is not None:
+        parsed_fields.append(("fields", CUSTOM_FIELDS))
     for batch in batches:
         htmls = batch.column(html_col).to_pylist()
         urls = batch.column(url_col).to_pylist()
-        parsed = [parse_page(h, u) for h, u in zip(htmls, urls)]
+        parsed = [parse_page(h, u, selectors, rules or ()) for h, u in zip(htmls, urls)]
         arrays = [batch.column(i) for i in range(batch.num_columns)]
         names = list(batch.schema.names)
         if not keep_html:
             idx = names.index(html_col)
             del arrays[idx]
             del names[idx]
-        for name, arrow_type, _ in PARSED_FIELDS:
+        for name, arrow_type in parsed_fields:
             arrays.append(pa.array([p[name] if p is not None else None for p in parsed], type=arrow_type))
             names.append(name)
         yield pa.RecordBatch.from_arrays(arrays, names=names)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from harvestry.functions import charset as CS
-from harvestry.functions.html import PARSED_FIELDS, parse_arrow_batches
+from harvestry.functions.html import MAIN_SELECTORS, PARSED_FIELDS, FieldRule, parse_arrow_batches
 from harvestry.functions.urls import host as url_host, strip_whitespace
 from harvestry.operators.common import current_captures, first_meta, latest_per_key
 from harvestry.operators.domains import host_domains, with_domain
@@ -111,20 +111,42 @@ _SPARK_TYPES = {
         T.StructField("url", T.StringType()),
         T.StructField("anchors", T.ArrayType(T.StringType())),
         T.StructField("rel_nofollow", T.BooleanType())])),
+    "fields": T.ArrayType(T.StructType([
+        T.StructField("field", T.StringType()),
+        T.StructField("values", T.ArrayType(T.StringType()))])),
 }
 
 
-def parse_pages(pages: DataFrame, keep_html: bool = True) -> DataFrame:
-    """Append text, main content, head fields and outlinks (one Python pass per page)."""
+def parse_pages(pages: DataFrame, keep_html: bool = True, selectors=MAIN_SELECTORS,
+                rules: tuple[FieldRule, ...] | None = None) -> DataFrame:
+    """Append text, main content, head fields and outlinks (one Python pass per page).
+
+    ``selectors`` say which element holds the main content, as (element,
+    attribute or None, value), first match first.  With ``rules`` the same pass
+    also fills ``fields``, the values of each rule's field.
+    """
+    wanted = [(r.field, r.element.lower(), r.attribute and r.attribute.lower(),
+               r.where and (r.where[0].lower(), r.where[1])) for r in rules or ()]
+    if len({field for field, *_ in wanted}) < len(wanted):
+        raise ValueError("each rule needs a field name of its own")
+    matcher = None if rules is None else tuple(FieldRule(*rule) for rule in wanted)
     fields = [f for f in pages.schema.fields if keep_html or f.name != "html"]
     schema = T.StructType(fields + [T.StructField(name, _SPARK_TYPES[name]) for name, _, _ in PARSED_FIELDS])
+    if matcher is not None:
+        schema = schema.add("fields", _SPARK_TYPES["fields"])
 
     def run(batches):
-        return parse_arrow_batches(batches, keep_html=keep_html)
+        return parse_arrow_batches(batches, keep_html=keep_html, selectors=selectors, rules=matcher)
 
     return pages.mapInArrow(run, schema)
 
 
+def custom_fields(parsed: DataFrame) -> DataFrame:
+    """One row per page and custom field that has a value: ``capture_id, url, field, values``."""
+    return parsed.select("capture_id", "url", F.explode("fields").alias("f")).select(
+        "capture_id", "url", "f.field", "f.values").where(F.size("values") > 0)
+
+
 def extract_links(parsed: DataFrame) -> DataFrame:
     """One row per page and target: ``source_url, url, anchors, rel_nofollow, page_nofollow``."""
     return parsed.select(F.col("url").alias("source_url"), "page_nofollow", F.explode("links").alias("l")).select(

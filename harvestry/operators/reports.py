@@ -1,8 +1,8 @@
 """Reports on how a crawl went, from the frontier and the fetch log.
 
 They answer what people ask after a crawl: how each shop did, which sections of
-a site take the fetches, whether hosts were treated politely, and which URLs
-lead to the same page.
+a site take the fetches, whether hosts were treated politely, when fetching
+paused, which URLs lead to the same page, and which links are dead.
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestry.functions import urls as U
-from harvestry.operators.links import PAGE_URL_RULES, rewrite
+from harvestry.operators.fetch import fetch_status, redirect_ends, redirect_targets
+from harvestry.operators.links import PAGE_URL_RULES, clean_links, rewrite
+from harvestry.session import staged
 
 DEFAULT_DELAY_S = 10.0
 
@@ -97,3 +99,46 @@ def find_duplicate_urls(frontier: DataFrame, links: DataFrame) -> DataFrame:
     return (urls.groupBy(rewrite(F.col("url"), PAGE_URL_RULES).alias("page_url"))
             .agg(F.count(F.lit(1)).alias("urls"), F.sum("known").alias("known"), F.sum("fetched").alias("fetched"))
             .where("urls > 1"))
+
+
+def find_fetch_pauses(fetch_log: DataFrame, pause_s: float = 300.0) -> DataFrame:
+    """The bursts of the whole crawl: longest runs of fetches without a gap of ``pause_s`` or more.
+
+    Fetches are first summed per stretch of that length, within which no pause
+    fits.  Only the stretches are put in order, and their number follows from the
+    time that the log covers, not from its rows.
+    """
+    width = F.lit(round(pause_s * 1_000_000))
+    at, status = F.unix_micros("ts"), F.col("http_status")
+    stretches = staged(fetch_log.groupBy((at - F.pmod(at, width)).alias("stretch"), "task_id").agg(
+        F.min(at).alias("first"), F.max(at).alias("last"), F.count(F.lit(1)).alias("fetches"),
+        F.count_if(status.isNull() | (status >= 400)).alias("failed")), "fetch-stretches")
+    in_order = Window.orderBy("stretch")
+    gap = F.col("first") - F.lag("last").over(in_order)
+    bursts = (stretches.groupBy("stretch").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+              .withColumn("gap", gap).withColumn("pause", F.when(F.col("gap") >= width, F.col("gap")))
+              .withColumn("burst", F.count("pause").over(in_order)).select("stretch", "burst", "pause"))
+    return (stretches.join(bursts, "stretch").groupBy("burst").agg(
+        F.timestamp_micros(F.min("first")).alias("started_at"), F.timestamp_micros(F.max("last")).alias("ended_at"),
+        F.sum("fetches").alias("fetches"), F.count_distinct("task_id").alias("tasks"), F.sum("failed").alias("failed"),
+        (F.max("pause") / 1e6).alias("pause_s")).drop("burst"))
+
+
+def find_dead_links(captures: DataFrame, links: DataFrame) -> DataFrame:
+    """Linked URLs that end in a failed fetch or a redirect loop, with the number of pages that carry them.
+
+    ``captures`` are current ones and ``links`` the cleaned ``source_url, url``.
+    Redirects are followed as far as link cleaning keeps their targets.  A URL
+    without a capture is not known to be dead, and robots files are no pages.
+    """
+    redirects = clean_links(redirect_targets(captures)).select(F.col("source_url").alias("url"), F.col("url").alias("target"))
+    ends = redirect_ends(staged(redirects, "redirects"))
+    linked = links.distinct().groupBy("url").agg(F.count(F.lit(1)).alias("pages"))
+    reached = linked.join(ends, "url", "left").select(
+        "url", "pages", F.coalesce("is_loop", F.lit(False)).alias("is_loop"),
+        F.coalesce("final_url", "url").alias("final_url"), F.coalesce("hops", F.lit(0)).alias("hops"))
+    failed = captures.where((fetch_status() == "FETCH_ERROR") & (U.path("url") != "/robots.txt")).select(
+        F.col("url").alias("final_url"), "http_status", F.lit(True).alias("_failed"))
+    dead = reached.join(failed, "final_url", "left").where("is_loop OR _failed")
+    known = ~F.col("is_loop")
+    return dead.select("url", "pages", "is_loop", *[F.when(known, F.col(c)).alias(c) for c in ("final_url", "hops", "http_status")])

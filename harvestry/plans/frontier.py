@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestry.operators import frontier as FR
+from harvestry.operators.domains import domain_urls, without_domains
 from harvestry.operators.schedule import fixed_slots, select_batch as select_batch_op
-from harvestry.plans.settings import REVISIT_OVERRIDES, RUN_TIME
+from harvestry.plans.settings import ABORTED_DOMAINS, REVISIT_OVERRIDES, RUN_TIME
 from harvestry.session import run_dir
 from harvestry.sources.buckets import BucketedTable
 from harvestry.sources.seeds import read_seeds
@@ -19,23 +20,39 @@ from harvestry.sources.tables import read_table
 OUTPUT_COLUMNS = list(FR.FRONTIER_COLUMNS)
 
 
+def aborted_domains(spark: SparkSession, root: str) -> SnapshotStore:
+    """The domains whose crawl was aborted in the store at ``root``, in versions of their own."""
+    return SnapshotStore(spark, f"{root}/aborted")
+
+
 def change_frontier(spark: SparkSession, tables_dir: str, root: str, events: DataFrame,
-                    how: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+                    how: Callable[[DataFrame, DataFrame], DataFrame], clear: bool = False,
+                    tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Commit a new version of the stored frontier, ``how(rows, events)``, and return it whole.
 
     A new store starts from the frontier table.  In one that has a version, only
-    the buckets that the events touch are read and written.
+    the buckets that the events touch are read and written.  Events of aborted
+    domains are ignored; with ``clear`` the stored URLs of these domains go too.
+    Further ``tables`` are committed with the version.
     """
     store = SnapshotStore(spark, root)
     frontier = BucketedTable(store, "frontier", "url", zone="next_fetch_at")
+    listed = aborted_domains(spark, root).read("domains")
+    aborted = [r.domain for r in listed.collect()] if listed is not None else []
+    suffixes = read_table(spark, tables_dir, "public_suffixes") if aborted else None
+    events = without_domains(events, suffixes, aborted)
     latest = store.latest()
     if latest is None:
-        rows = read_table(spark, tables_dir, "frontier")
-        store.commit(0, frontier.create(0, how(rows, events), expected=rows.count()))
+        rows = without_domains(read_table(spark, tables_dir, "frontier"), suffixes, aborted)
+        manifest = frontier.create(0, how(rows, events), expected=rows.count())
     else:
-        touched = frontier.touched(latest, events)
-        rows = how(frontier.read(latest, touched), events)
-        store.commit(latest + 1, frontier.change(latest + 1, latest, touched, rows))
+        changed = events.select("url")
+        if clear:
+            changed = changed.unionByName(domain_urls(frontier.read(latest).select("url"), suffixes, aborted))
+        touched = frontier.touched(latest, changed)
+        rows = without_domains(frontier.read(latest, touched), suffixes, aborted)
+        manifest = frontier.change(latest + 1, latest, touched, how(rows, events))
+    store.commit(0 if latest is None else latest + 1, manifest | (tables or {}))
     return frontier.read().select(*OUTPUT_COLUMNS)
 
 
@@ -56,6 +73,27 @@ def merge_status(spark: SparkSession, tables_dir: str, store_root: str | None =
     return change_frontier(spark, tables_dir, store_root or run_dir(spark, "merge_status"), events, FR.merge_status)
 
 
+def abort_domains(spark: SparkSession, tables_dir: str, domains=ABORTED_DOMAINS, store_root: str | None = None) -> DataFrame:
+    """Delete all URLs and leases of ``domains`` and keep them from coming back; returns the new frontier.
+
+    The domains are listed first, so whatever is merged into this store from
+    then on leaves them out, even if this job is stopped and run again.  The status
+    change log is merged in the same version, whose table ``leases`` holds the
+    leases that stay.
+    """
+    root = store_root or run_dir(spark, "abort_domains")
+    listed = aborted_domains(spark, root)
+    latest = listed.latest()
+    names = spark.createDataFrame([(d.lower(),) for d in domains], "domain string")
+    if latest is not None:
+        names = names.union(listed.read("domains", latest))
+    listed.commit(0 if latest is None else latest + 1, {"domains": names.distinct()})
+    every = [r.domain for r in listed.read("domains").collect()]
+    leases = without_domains(read_table(spark, tables_dir, "leases"), read_table(spark, tables_dir, "public_suffixes"), every)
+    return change_frontier(spark, tables_dir, root, read_table(spark, tables_dir, "status_updates"), FR.merge_status,
+                           clear=True, tables={"leases": leases})
+
+
 def new_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First discoveries among the status events."""
     return FR.new_urls(read_table(spark, tables_dir, "status_updates"), read_table(spark, tables_dir, "frontier"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from harvestry.functions.html import MAIN_SELECTORS
 from harvestry.operators import links as L
 from harvestry.operators import pages as P
 from harvestry.operators import robots as R
@@ -13,7 +14,7 @@ from harvestry.operators.common import as_timestamp, current_captures
 from harvestry.operators.fetch import (capture_outcomes, classify_responses as classify_op,
                                        follow_redirects as follow_op)
 from harvestry.operators.frontier import error_events
-from harvestry.plans.settings import MAX_LINK_DEPTH, RUN_TIME, SESSION_ID_RULES
+from harvestry.plans.settings import MAX_LINK_DEPTH, PAGE_FIELDS, RUN_TIME, SESSION_ID_RULES
 from harvestry.session import run_dir, staged
 from harvestry.sources.tables import read_table
 
@@ -47,23 +48,32 @@ def split_sitemaps(spark: SparkSession, tables_dir: str) -> DataFrame:
         "capture_id", "url", "is_sitemap")
 
 
-def parsed_pages(spark: SparkSession, tables_dir: str, keep_html: bool = False) -> DataFrame:
-    """Current HTML captures with text, head fields and outlinks."""
-    return P.parse_pages(P.html_pages(_t(spark, tables_dir, "responses")), keep_html=keep_html)
+def parsed_pages(spark: SparkSession, tables_dir: str, keep_html: bool = False, **wanted) -> DataFrame:
+    """Current HTML captures with text, head fields and outlinks.
+
+    ``wanted`` are the ``selectors`` and ``rules`` of :func:`harvestry.operators.pages.parse_pages`.
+    """
+    return P.parse_pages(P.html_pages(_t(spark, tables_dir, "responses")), keep_html=keep_html, **wanted)
 
 
 def extract_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed_pages(spark, tables_dir).select("capture_id", "url", "text")
 
 
-def extract_main_content(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parsed_pages(spark, tables_dir).select("capture_id", "url", "main_content")
+def extract_main_content(spark: SparkSession, tables_dir: str, selectors=MAIN_SELECTORS) -> DataFrame:
+    """The text of the first element that a selector names, else all text."""
+    return parsed_pages(spark, tables_dir, selectors=selectors).select("capture_id", "url", "main_content")
 
 
 def extract_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed_pages(spark, tables_dir).select("capture_id", "url", "canonical", "description", "title", "keywords")
 
 
+def extract_custom_fields(spark: SparkSession, tables_dir: str, rules=PAGE_FIELDS) -> DataFrame:
+    """The values of the fields that ``rules`` define, one row per page and field with a value."""
+    return P.custom_fields(parsed_pages(spark, tables_dir, rules=tuple(rules)))
+
+
 def tag_domain(spark: SparkSession, tables_dir: str, by_host: bool = False) -> DataFrame:
     pages = P.html_pages(_t(spark, tables_dir, "responses")).select("capture_id", "url")
     return P.tag_domain(pages, _t(spark, tables_dir, "public_suffixes"), by_host).select(
