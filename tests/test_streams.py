@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from harvestry.plans import dashboards
 from harvestry.plans import frontier as frontier_jobs
 from harvestry.streaming import frontier as sf
+from harvestry.streaming import hosts as sh
 from harvestry.streaming import metrics as sm
 from harvestry.streaming import pages as sp
 
@@ -103,3 +104,17 @@ def test_fetch_metrics_stream_equals_batch_for_closed_windows(spark, sf001, tmp_
     batch = {(r.task_id, r.bucket_start): (r.pages, r.bytes) for r in dashboards.fetch_metrics(spark, sf001).collect()
              if r.bucket_start + dt.timedelta(seconds=10) <= watermark}
     assert windows == batch
+
+
+def test_idle_hosts_are_signalled_once_across_restarts(spark, sf001, tmp_path):
+    log = pq.read_table(os.path.join(sf001, "fetch_log.parquet")).sort_by("ts")
+    folder = tmp_path / "tables" / "fetch_log.parquet"
+    folder.mkdir(parents=True)
+    root, half = str(tmp_path / "run"), log.num_rows // 2
+    pq.write_table(log.slice(0, half), folder / "part-0.parquet")
+    first = sh.stream_idle_hosts(spark, str(tmp_path / "tables"), root).collect()
+    assert first and sorted(sh.stream_idle_hosts(spark, str(tmp_path / "tables"), root).collect()) == sorted(first)
+    pq.write_table(log.slice(half), folder / "part-1.parquet")
+    after = sh.stream_idle_hosts(spark, str(tmp_path / "tables"), root).collect()
+    assert set(first) < set(after)
+    assert sorted(after) == sorted(sh.stream_idle_hosts(spark, sf001).collect())
