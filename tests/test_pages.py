@@ -7,9 +7,11 @@ import os
 import re
 import xml.etree.ElementTree as ET
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from harvestry.functions.html import parse_arrow_batches
 from harvestry.operators.common import current_captures
 from harvestry.plans import dashboards, outputs, pages, shops
 
@@ -484,3 +486,15 @@ def test_rejected_pages_leave_error_events(spark, sf001, tmp_path):
     outcomes = {r.url: r.error_cause for r in pages.classify_responses(spark, sf001).where("status = 'ERROR'").collect()}
     listed, broken = errors(pages.expand_sitemaps, "false")
     assert broken == sorted(u for u, cause in outcomes.items() if "sitemap" in cause)
+
+
+def test_parses_a_large_batch_in_small_pieces():
+    pages = ["<p>" + "wort " * 40_000 + f"</p><a href='/{i}'>x</a>" for i in range(20)] + [None, "<p>kurz</p>"]
+    urls = [f"https://shop.test/seite/{i}" for i in range(len(pages))]
+    whole = pa.RecordBatch.from_pydict({"url": urls, "html": pa.array(pages, pa.string())})
+    out = list(parse_arrow_batches([whole, whole.slice(0, 0)]))
+    assert max(b.num_rows for b in out) <= 7          # 200 KB each: at most a megabyte of them, and the short ones
+    table = pa.Table.from_batches(out)
+    assert table["url"].to_pylist() == urls and table["html"].to_pylist() == pages
+    assert [links and links[0]["url"] for links in table["links"].to_pylist()] == [
+        f"https://shop.test/{i}" for i in range(20)] + [None, []]
