@@ -3,7 +3,8 @@
 The current capture of a URL is decided among the captures seen so far: keyed
 streaming state holds the newest ``(fetched_at, capture_id)`` per URL, and a
 capture yields output when it is newer than that.  Within one micro-batch, of
-captures of one URL with equal ``fetched_at`` only the highest id counts.
+captures of one URL with equal ``fetched_at`` only the highest id counts.  The
+choice reads no bodies; they are taken from the captures' files afterwards.
 
 Per batch the job commits, in one version: the page-record messages and the
 status events (the fetch outcome of each page and the cleaned outlinks it
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from harvestry.functions import charset as CS
 from harvestry.operators import pages as P
-from harvestry.operators.fetch import classify_responses
+from harvestry.operators.fetch import CAPTURE_COLUMNS, body_file, classify_responses, with_bodies
 from harvestry.operators.links import clean_links
 from harvestry.plans.outputs import RECORD_COLUMNS
 from harvestry.session import run_dir
@@ -28,6 +29,7 @@ from harvestry.sources.tables import read_stream_table, read_table
 from harvestry.streaming.common import run_available
 from harvestry.streaming.newest import STATE_SCHEMA, keep_newest
 
+
 def page_output(spark: SparkSession, captures: DataFrame, frontier: DataFrame, suffixes: DataFrame,
                 work_dir: str) -> tuple[DataFrame, DataFrame]:
     """(messages, events) for a set of current captures."""
@@ -79,13 +81,16 @@ def stream_pages(spark: SparkSession, tables_dir: str, root: str | None = None,
         if store.is_committed(version):
             return
         work = f"{root}/work/batch-{batch_id}"
-        batch.drop("_at").write.mode("overwrite").parquet(f"{work}/batch")
+        batch.drop("_at").write.mode("overwrite").parquet(f"{work}/newest")
+        # Listed anew, as files go on arriving.  Written with their bodies, as both outputs read them.
+        responses = read_table(spark, tables_dir, "responses")
+        with_bodies(spark.read.parquet(f"{work}/newest"), responses).write.mode("overwrite").parquet(f"{work}/batch")
         fresh = spark.read.parquet(f"{work}/batch")
         messages, events = page_output(spark, fresh, frontier, suffixes, work)
         store.commit(version, {"outbox": messages, "events": events})
 
     stream = read_stream_table(spark, tables_dir, "responses", max_files_per_trigger)
-    with_at = stream.withColumn("_at", F.unix_micros("fetched_at"))
+    with_at = stream.select("url", *CAPTURE_COLUMNS, body_file().alias("file"), F.unix_micros("fetched_at").alias("_at"))
     newest = with_at.groupBy("url").applyInPandasWithState(
         keep_newest, with_at.schema, STATE_SCHEMA, "append", "NoTimeout")
     run_available(newest, handle, f"{root}/checkpoint", every=every)

@@ -118,3 +118,26 @@ def test_idle_hosts_are_signalled_once_across_restarts(spark, sf001, tmp_path):
     after = sh.stream_idle_hosts(spark, str(tmp_path / "tables"), root).collect()
     assert set(first) < set(after)
     assert sorted(after) == sorted(sh.stream_idle_hosts(spark, sf001).collect())
+
+
+def test_pages_stream_keeps_bodies_out_of_its_state(spark, sf001, tmp_path, monkeypatch):
+    tables = str(tmp_path / "a table+100% folder")
+    stage_tables(sf001, tables)
+    folder = os.path.join(tables, "responses.parquet")
+    os.makedirs(folder)
+    resp = pq.read_table(os.path.join(sf001, "responses.parquet")).slice(0, 150)
+    for part, rows in enumerate((resp, resp.slice(50))):   # the second file repeats captures of the first
+        pq.write_table(rows, os.path.join(folder, f"part-{part}.parquet"))
+    keep_newest = sp.keep_newest
+
+    def checked(key, frames, state):
+        def narrow():
+            for frame in frames:
+                assert "content" not in frame.columns
+                yield frame
+        return keep_newest(key, narrow(), state)
+
+    monkeypatch.setattr(sp, "keep_newest", checked)
+    rows = sp.stream_pages(spark, tables, root=str(tmp_path / "run")).collect()
+    ids = [r.capture_id for r in rows]
+    assert ids and len(ids) == len(set(ids)) and all(r.content for r in rows)
